@@ -114,12 +114,22 @@ CLEAN_COLUMNS = ["historicalreservationid", "parentlocation", "park", "sitetype"
 
 def _located(typed: DataFrame, zips: DataFrame, areas: DataFrame, how: str) -> DataFrame:
     edges = spatial.area_edges(areas)
-    zl = zip_area_lookup(zips, edges)
+    return locate_with(typed, zip_area_lookup(zips, edges), edges, how)
+
+
+def locate_with(typed: DataFrame, zip_lookup: DataFrame, edges: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach ZIP point and areas (from a prepared lookup) and the facility point and areas."""
     fl = facility_area_lookup(typed, edges)
-    joined = typed.join(zl, typed["customerzip"] == zl["zip_key"], how)
+    joined = typed.join(zip_lookup, typed["customerzip"] == zip_lookup["zip_key"], how)
     return joined.join(fl, ["facilitylongitude", "facilitylatitude"], how)
 
 
+def clean_typed_with(typed: DataFrame, zip_lookup: DataFrame, edges: DataFrame) -> DataFrame:
+    """Clean rows of already typed reservations, given a ZIP lookup and area edges."""
+    kept = locate_with(typed, zip_lookup, edges).where(F.arrays_overlap("zip_areas", "facil_areas"))
+    return kept.select(*CLEAN_COLUMNS)
+
+
 def clean_rows(raw: DataFrame, zips: DataFrame, areas: DataFrame, strict: bool = True) -> DataFrame:
     """Typed reservations that have a ZIP point and facility coordinates, both inside
     (or on the border of) one same study-area row.  Repeated rows stay repeated."""

@@ -62,16 +62,18 @@ def road_travel_cost(lines: DataFrame) -> DataFrame:
         "travel_cost", F.col("length_m") / F.col("estimated_speed"))
 
 
-def roads_touching_areas(lines: DataFrame, areas: DataFrame) -> DataFrame:
-    """``id, area_count``: road-class lines touching the study area, kept whole."""
-    decoded = decode_road_lines(filter_road_classes(lines))
+def roads_touching_areas(decoded: DataFrame, areas: DataFrame) -> DataFrame:
+    """``id, area_count`` for decoded lines touching the study area, kept whole.
+
+    ``decoded`` should be materialised (it is read several times and decoding
+    runs in Python).
+    """
     touching = spatial.lines_touching_areas(decoded, "id", "geom", spatial.area_edges(areas))
     return touching.groupBy("id").agg(F.count_distinct("area_id").cast("int").alias("area_count"))
 
 
-def select_roads(lines: DataFrame, areas: DataFrame) -> DataFrame:
+def select_roads(decoded: DataFrame, areas: DataFrame) -> DataFrame:
     """Decoded road-class lines that touch any study-area row, each once."""
-    decoded = decode_road_lines(filter_road_classes(lines))
     touching = spatial.lines_touching_areas(decoded, "id", "geom", spatial.area_edges(areas))
     return decoded.join(touching.select("id").distinct(), "id", "left_semi")
 

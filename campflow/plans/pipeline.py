@@ -26,6 +26,8 @@ FACILITY_CLUSTERS = 110
 CLUSTER_SEED = 1234
 ROUTE_BATCH_ROWS = 4000
 
+ROUTE_SCHEMA = "trip_id string, agg_cost double, geom array<array<struct<x:double,y:double>>>"
+
 
 class FlowRun:
     """One end-to-end run over a folder holding the four raw input tables."""
@@ -57,9 +59,14 @@ class FlowRun:
             self.inputs.reservations(), self.inputs.zip_points(), self.inputs.study_area()))
 
     # --- roads ---------------------------------------------------------------------
+    def decoded_roads(self) -> DataFrame:
+        """Road-class lines decoded from EWKB and projected to metres."""
+        return self._stage("roads_decoded", lambda: roads.decode_road_lines(
+            roads.filter_road_classes(self.inputs.osm_lines())), "overwrite")
+
     def _selected_roads(self) -> DataFrame:
         return self._stage("roads_selected", lambda: roads.add_travel_cost(
-            roads.select_roads(self.inputs.osm_lines(), self.inputs.study_area())), "overwrite")
+            roads.select_roads(self.decoded_roads(), self.inputs.study_area())), "overwrite")
 
     def road_key_violations(self) -> DataFrame:
         return self._stage("road_key_violations",
@@ -160,10 +167,31 @@ class FlowRun:
         for b in range(batches):
             lo, hi = b * self.route_batch_rows + 1, (b + 1) * self.route_batch_rows + 1
             self.route_batch(numbered, lo, hi, net, roads_path)
-        self._done["routes"] = self.spark.read.parquet(self.path("routes"))
-        self._done["paths"] = self.spark.read.parquet(self.path("route_paths"))
+        self._done["routes"] = self._read_or_empty("routes", ROUTE_SCHEMA)
+        self._done["paths"] = self._read_or_empty("route_paths", routing.PATH_SCHEMA)
         return self._done["routes"]
 
+    def _read_or_empty(self, name: str, schema) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+        return write_table(self.spark.createDataFrame([], schema), self.path(name))
+
+    def resume_routes(self) -> DataFrame:
+        """Finish a stopped bulk run: keep one row per trip already in the route
+        table (copies appended twice are dropped) and route only the missing pairs."""
+        path = self.path("routes")
+        existing = self._read_or_empty("routes", ROUTE_SCHEMA)
+        if existing.groupBy("trip_id").count().where("count > 1").limit(1).count():
+            # Checkpointing first detaches the rows from the files being replaced.
+            once = existing.dropDuplicates(["trip_id"]).checkpoint(eager=True)
+            once.write.mode("overwrite").parquet(path)
+        self._done.pop("routes", None)
+        self._done.pop("paths", None)
+        return self.route_all()
+
     def route_batch(self, numbered: DataFrame, lo: int, hi: int, net: DataFrame, roads_path: str) -> int:
         """Route rows ``lo <= row_number < hi`` that are not in the route table yet."""
         batch = numbered.where((F.col("row_number") >= lo) & (F.col("row_number") < hi))
