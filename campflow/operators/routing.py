@@ -83,6 +83,8 @@ class _Graph:
         self._off = self.offsets.tolist()
         self._nbr = self.nbr.tolist()
         self._cost = self.cost.tolist()
+        # Tail vertex of each adjacency slot (slots are sorted by tail).
+        self._tail = ui.astype(np.int64).tolist()
 
     def index(self, vertex) -> int:
         if vertex is None or (isinstance(vertex, float) and np.isnan(vertex)):
@@ -120,8 +122,7 @@ class _Graph:
         while v != source:
             j = pred[v]
             slots.append(j)
-            # The slot's tail is the vertex whose range holds j.
-            v = int(np.searchsorted(self.offsets, j, side="right") - 1)
+            v = self._tail[j]
         slots.reverse()
         return slots
 
@@ -215,6 +216,18 @@ def _edge_count(roads_path: str, spark) -> int:
     return spark.read.parquet(roads_path).count()
 
 
+def spread_by(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` into a fixed number of partitions.
+
+    The pair tables are a few kilobytes, so adaptive execution would merge their
+    shuffle blocks into one task and run every search in one Python worker.  A
+    repartition with an explicit count is never merged, and the grouping that
+    follows reuses this partitioning instead of shuffling again.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, n), key)
+
+
 def shortest_paths(spark, roads_path: str, pairs: DataFrame, strategy: str = "auto",
                    max_search_edges: int = DEFAULT_MAX_SEARCH_EDGES) -> DataFrame:
     """One row per path step for every routable pair ``trip_id, origin, destination``.
@@ -227,7 +240,7 @@ def shortest_paths(spark, roads_path: str, pairs: DataFrame, strategy: str = "au
         strategy = "search" if _edge_count(roads_path, spark) <= max_search_edges else "relax"
     if strategy == "relax":
         return relax_paths(spark.read.parquet(roads_path), routable)
-    return (routable.select("trip_id", "origin", "destination")
+    return (spread_by(routable.select("trip_id", "origin", "destination"), "origin")
             .groupBy("origin").applyInPandas(_path_rows(roads_path), PATH_SCHEMA))
 
 
@@ -244,7 +257,8 @@ def travel_times(spark, roads_path: str, origins: DataFrame, destinations: DataF
                 .select("origin", F.col("node").alias("destination"), F.col("d").alias("hours")))
     # Destination vertices are snapped cluster centres: at most k of them.
     dest_list = [r[0] for r in d.collect()]
-    return o.groupBy("origin").applyInPandas(_time_rows(roads_path, dest_list), TIME_SCHEMA)
+    return spread_by(o, "origin").groupBy("origin").applyInPandas(_time_rows(roads_path, dest_list),
+                                                                  TIME_SCHEMA)
 
 
 # --- distributed frontier relaxation -------------------------------------------------
