@@ -64,7 +64,7 @@ def _initial_centres(points: DataFrame, x_col: str, y_col: str, k: int, seed: in
 
 def kmeans_fixed_point(sites: DataFrame, x_col: str, y_col: str, k: int,
                        seed: int = DEFAULT_SEED, max_rounds: int = 2000,
-                       tol: float = 1e-7) -> tuple[DataFrame, np.ndarray]:
+                       tol: float = 1e-12) -> tuple[DataFrame, np.ndarray]:
     """Fit k-means on ``sites`` and return ``(sites with k_clusters, centres)``.
 
     ``k`` is capped at the number of distinct points; labels run from 0 to k-1
