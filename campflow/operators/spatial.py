@@ -99,9 +99,15 @@ def explode_segments_to_cells(df: DataFrame, line_col: str, keep: list[str], cel
 def lines_touching_areas(lines: DataFrame, id_col: str, line_col: str, edges: DataFrame,
                          band_m: float = DEFAULT_BAND_M, cell_m: float = 25000.0) -> DataFrame:
     """Rows ``(id_col, area_id)`` for each area a line touches: a vertex inside or on
-    the border, or a segment meeting a ring edge.  Lines are kept whole."""
-    vertices = (lines.select(F.col(id_col).alias("_lid"), F.explode(line_col).alias("p"))
-                .select("_lid", F.col("p.x").alias("vx"), F.col("p.y").alias("vy")))
+    the border, or a segment meeting a ring edge.  Lines are kept whole.
+
+    A line none of whose segments meets a ring edge lies wholly inside or wholly
+    outside each area, so only its first vertex needs the point-in-area test; the
+    other vertices are covered by the segment test.
+    """
+    vertices = (lines.where(F.size(line_col) > 0)
+                .select(F.col(id_col).alias("_lid"), F.col(line_col)[0]["x"].alias("vx"),
+                        F.col(line_col)[0]["y"].alias("vy")))
     # Test each distinct position once, then map back to the lines.
     positions = vertices.select("vx", "vy").distinct()
     inside_pos = points_in_areas(positions, ["vx", "vy"], "vx", "vy", edges, band_m)

@@ -24,7 +24,11 @@ log = logging.getLogger(__name__)
 ZIP_CLUSTERS = 300
 FACILITY_CLUSTERS = 110
 CLUSTER_SEED = 1234
-ROUTE_BATCH_ROWS = 4000
+# Pairs per routing batch.  Each batch is one distributed job and is appended to
+# the route table when done, so a stopped run loses at most one batch.  Batches
+# follow trip_id order, which groups pairs of one origin cluster together; large
+# batches keep every origin's search in one batch.
+ROUTE_BATCH_ROWS = 25000
 
 ROUTE_SCHEMA = "trip_id string, agg_cost double, geom array<array<struct<x:double,y:double>>>"
 

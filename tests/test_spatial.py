@@ -134,3 +134,49 @@ def test_segment_cells_cover_the_segment(spark):
         t = k / 1000
         x, y = 95.0 * t, 37.0 * t
         assert (int(x // 10), int(y // 10)) in cells
+
+
+def _segments_meet(a, b, c, d):
+    def orient(p, q, r):
+        return (q[0] - p[0]) * (r[1] - p[1]) - (q[1] - p[1]) * (r[0] - p[0])
+
+    def on_box(p, q, r):
+        return min(p[0], q[0]) <= r[0] <= max(p[0], q[0]) and min(p[1], q[1]) <= r[1] <= max(p[1], q[1])
+    o1, o2, o3, o4 = orient(a, b, c), orient(a, b, d), orient(c, d, a), orient(c, d, b)
+    if o1 * o2 < 0 and o3 * o4 < 0:
+        return True
+    return ((o1 == 0 and on_box(a, b, c)) or (o2 == 0 and on_box(a, b, d))
+            or (o3 == 0 and on_box(c, d, a)) or (o4 == 0 and on_box(c, d, b)))
+
+
+def test_lines_touching_areas_matches_brute_force(spark):
+    concave = [[[(0, 0), (100, 0), (100, 60), (60, 60), (60, 30), (40, 30), (40, 60), (0, 60), (0, 0)],
+                [(10, 10), (30, 10), (30, 20), (10, 20), (10, 10)]]]
+    island = [[[(12, 12), (18, 12), (18, 18), (12, 18), (12, 12)]],
+              [[(200, 200), (210, 200), (205, 210), (200, 200)]]]
+    rnd = random.Random(11)
+    lines = []
+    for i in range(300):
+        x, y = rnd.randint(-20, 220), rnd.randint(-20, 220)
+        pts = [(float(x), float(y))]
+        for _ in range(rnd.randint(0, 4)):
+            x, y = x + rnd.randint(-25, 25), y + rnd.randint(-25, 25)
+            pts.append((float(x), float(y)))
+        lines.append((i, pts))
+    lines.append((1000, [(20.0, 15.0), (22.0, 16.0)]))   # wholly inside a hole
+    lines.append((1001, [(50.0, 45.0), (50.0, 50.0)]))   # wholly in the notch, outside
+    lines.append((1002, [(-5.0, 65.0), (105.0, 65.0)]))  # passes above, never touching
+    edges = spatial.area_edges(_areas(spark, CONCAVE, ISLAND))
+    df = spark.createDataFrame(lines, "id bigint, geom array<struct<x:double,y:double>>")
+    got = {(r.id, r.area_id) for r in
+           spatial.lines_touching_areas(df, "id", "geom", edges, band_m=9.0, cell_m=13.0).collect()}
+    want = set()
+    for i, pts in lines:
+        for area_id, polys in ((1, concave), (2, island)):
+            rings = [ring for poly in polys for ring in poly]
+            held = any(_brute_area(polys, x, y) for x, y in pts)
+            meets = any(_segments_meet(a, b, c, d) for a, b in zip(pts, pts[1:])
+                        for ring in rings for c, d in zip(ring, ring[1:]))
+            if held or meets:
+                want.add((i, area_id))
+    assert got == want
