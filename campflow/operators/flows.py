@@ -194,3 +194,25 @@ def approx_party_size_quantiles(clean: DataFrame, accuracy: int = 10000) -> Data
     return (clean.groupBy("facilityid").agg(q.alias("q"), F.count(F.lit(1)).alias("reservations"))
             .select("facilityid", F.col("q")[0].cast("int").alias("p50"),
                     F.col("q")[1].cast("int").alias("p90"), "reservations"))
+
+
+def unrouted_reservations_by_facility(clean: DataFrame, trip_table: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per facility: clean reservations, how many have a routed trip, and how many the
+    master table loses because no route joins their cluster pair.
+
+    Reservations are counted per (ZIP, facility) pair first, so only the distinct
+    pairs meet the trip and route tables.
+    """
+    pairs = clean.groupBy("customerzip", "facilityid").agg(F.count(F.lit(1)).alias("n"))
+    routed_pairs = (trip_table.select("customerzip", "facilityid", "trip_id")
+                    .join(routes.select("trip_id"), "trip_id", "left_semi")
+                    .select("customerzip", "facilityid").distinct()
+                    .withColumn("routed", F.lit(True)))
+    flagged = pairs.join(routed_pairs, ["customerzip", "facilityid"], "left")
+    per_facility = flagged.groupBy("facilityid").agg(
+        F.sum("n").cast("bigint").alias("reservations"),
+        F.sum(F.when(F.col("routed"), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("routed"))
+    return per_facility.select(
+        "facilityid", "reservations", "routed",
+        (F.col("reservations") - F.col("routed")).alias("unrouted"),
+        ((F.col("reservations") - F.col("routed")) / F.col("reservations")).alias("unrouted_share"))

@@ -319,6 +319,12 @@ def road_edge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.road_edge_load(run.master(), edges)
 
 
+def unrouted_reservations_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reservations per facility that the master table keeps and loses."""
+    run = shared_run(spark, data_dir)
+    return flows.unrouted_reservations_by_facility(run.clean(), run.trip_table(), run.route_all())
+
+
 def approx_distinct_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.approx_distinct_origins(shared_run(spark, data_dir).clean())
 

@@ -130,3 +130,13 @@ def test_daily_flow_frames_match_their_parts(spark, data_dir):
     occ = q.facility_occupancy(spark, data_dir).agg(F.sum("people")).first()[0]
     assert kinds["facility"] == occ
     assert frames.groupBy("day", "kind", "place", "segment").count().where("count > 1").count() == 0
+
+
+def test_unrouted_by_facility_reconciles(spark, data_dir):
+    rep = q.unrouted_reservations_by_facility(spark, data_dir)
+    totals = rep.agg(F.sum("reservations"), F.sum("routed"), F.sum("unrouted")).first()
+    clean = q.clean_reservations(spark, data_dir)
+    assert totals[0] == clean.count()
+    assert totals[0] == totals[1] + totals[2]
+    # Every clean row kept by the master table has a routed trip, and no other.
+    assert totals[1] == q.build_trip_master(spark, data_dir).select("row_number").distinct().count()
