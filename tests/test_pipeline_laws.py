@@ -140,3 +140,57 @@ def test_unrouted_by_facility_reconciles(spark, data_dir):
     assert totals[0] == totals[1] + totals[2]
     # Every clean row kept by the master table has a routed trip, and no other.
     assert totals[1] == q.build_trip_master(spark, data_dir).select("row_number").distinct().count()
+
+
+def test_vertices_match_the_sequential_rule(spark, data_dir):
+    net = q.build_road_network(spark, data_dir).select("id", "geom", "source", "target").collect()
+    ends = []
+    for r in sorted(net, key=lambda r: r.id):
+        ends.append((r.id, 0, r.geom[0].x, r.geom[0].y))
+        ends.append((r.id, 1, r.geom[-1].x, r.geom[-1].y))
+    vertices, want = [], {}
+    for rid, end, x, y in ends:
+        best = None
+        for vid, (vx, vy) in enumerate(vertices, start=1):
+            d = ((x - vx) ** 2 + (y - vy) ** 2) ** 0.5
+            if d <= 150.0 and (best is None or d < best[0]):
+                best = (d, vid)
+        if best is None:
+            vertices.append((x, y))
+            want[(rid, end)] = len(vertices)
+        else:
+            want[(rid, end)] = best[1]
+    got = {}
+    for r in net:
+        got[(r.id, 0)] = r.source
+        got[(r.id, 1)] = r.target
+    assert got == want
+    listed = {r.vertex_id: (r.x, r.y) for r in q.road_vertices(spark, data_dir).collect()}
+    assert listed == {i: p for i, p in enumerate(vertices, start=1)}
+
+
+def test_snapping_matches_a_full_scan(spark, data_dir):
+    roads = q.build_road_network(spark, data_dir).select("id", "geom", "source", "target").collect()
+
+    def seg_dist(px, py, a, b):
+        dx, dy = b.x - a.x, b.y - a.y
+        l2 = dx * dx + dy * dy
+        t = 0.0 if l2 == 0 else max(0.0, min(1.0, ((px - a.x) * dx + (py - a.y) * dy) / l2))
+        return ((px - a.x - t * dx) ** 2 + (py - a.y - t * dy) ** 2) ** 0.5
+
+    def nearest(px, py):
+        best = None
+        for r in roads:
+            g = r.geom
+            d = min(seg_dist(px, py, a, b) for a, b in zip(g, g[1:])) if len(g) > 1 else \
+                ((px - g[0].x) ** 2 + (py - g[0].y) ** 2) ** 0.5
+            if d <= 100000.0 and (best is None or (d, r.id) < best[0]):
+                best = ((d, r.id), r)
+        return None if best is None else best[1]
+    pairs = {r.trip_id: r for r in q.unique_cluster_pairs(spark, data_dir).collect()}
+    for s in q.snap_to_network(spark, data_dir).collect():
+        p = pairs[s.trip_id]
+        o = nearest(p.zip_cent_x, p.zip_cent_y) if p.zip_cent_x is not None else None
+        d = nearest(p.facil_cent_x, p.facil_cent_y) if p.facil_cent_x is not None else None
+        assert s.origin == (o.source if o else None)
+        assert s.destination == (d.target if d else None)
