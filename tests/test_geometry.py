@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from campflow.functions import geometry as G
 
 
-def test_projection_reference_points(spark):
+def test_projection_known_points(spark):
     rows = [(-100.0, 45.0, 0.0, 0.0),
             (-105.0, 40.0, -425985.938, -542933.706),
             (-74.0, 40.7, 2148235.549, -133957.882),
