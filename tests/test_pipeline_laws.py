@@ -194,3 +194,35 @@ def test_snapping_matches_a_full_scan(spark, data_dir):
         d = nearest(p.facil_cent_x, p.facil_cent_y) if p.facil_cent_x is not None else None
         assert s.origin == (o.source if o else None)
         assert s.destination == (d.target if d else None)
+
+
+def test_batch_numbers_follow_trip_id_text_order(spark, data_dir):
+    ids = sorted(r.trip_id for r in q.snap_to_network(spark, data_dir).select("trip_id").collect())
+    routed = {r.trip_id for r in q.route_cluster_trips(spark, data_dir).select("trip_id").collect()}
+    got = {r.trip_id: r.row_number for r in q.route_trip_batch(spark, data_dir).collect()}
+    want = {t: n for n, t in enumerate(ids, start=1) if 20 <= n < 40 and t in routed}
+    assert got.keys() == want.keys()
+    assert all(got[t] == want[t] for t in want)
+
+
+def test_every_snapped_pair_is_routed_or_explained(spark, data_dir):
+    snapped = {r.trip_id: r for r in q.snap_to_network(spark, data_dir).collect()}
+    routed = {r.trip_id for r in q.route_cluster_trips(spark, data_dir).select("trip_id").collect()}
+    unrouted = {r.trip_id: r.reason for r in q.unrouted_trips(spark, data_dir).collect()}
+    assert routed.isdisjoint(unrouted) and routed | set(unrouted) == set(snapped)
+    for trip, reason in unrouted.items():
+        s = snapped[trip]
+        first = ("no_origin" if s.origin is None else "no_destination" if s.destination is None
+                 else "same_vertex" if s.origin == s.destination else "unreachable")
+        assert reason == first
+
+
+def test_segment_wkt_format(spark, data_dir):
+    import re
+    number = r"-?[0-9]+\.[0-9]{3}"
+    pattern = re.compile(rf"^LINESTRING\({number} {number}(,{number} {number})*\)$")
+    rows = q.route_segments_wkt(spark, data_dir).collect()
+    assert rows
+    for r in rows:
+        assert len(r.travel_segments) == r.num_days_driving
+        assert all(pattern.match(w) for w in r.travel_segments)
