@@ -50,22 +50,36 @@ def _founders(sites: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
                .where((F.col("t") < F.col("s"))
                       & (F.hypot(F.col("sx") - F.col("tx"), F.col("sy") - F.col("ty")) <= tolerance))
                .select("s", "t")).checkpoint(eager=True)
-    # state: 0 undecided, 1 founder, 2 joined
-    state = sites.select(F.col("sord").alias("s"), F.lit(0).alias("state"))
+    # Sites with no earlier neighbour found a vertex at once.  Each round then
+    # decides every pending site whose earlier neighbours are all decided: it
+    # joins if one of them founded, else it founds.  Only pairs of undecided sites
+    # are kept, so a round costs in proportion to what is still open.
+    first = (sites.select(F.col("sord").alias("s"))
+             .join(earlier.select("s").distinct(), "s", "left_anti")
+             .select("s", F.lit(1).alias("state")).checkpoint(eager=True))
+    rounds = [first]   # each round's newly decided sites, written once
+
+    def decided() -> DataFrame:
+        out = rounds[0]
+        for r in rounds[1:]:
+            out = out.unionByName(r)
+        return out
+    pending = earlier
     for _ in range(max_rounds):
-        seen = (earlier.join(state.select(F.col("s").alias("t"), F.col("state").alias("ts")), "t")
-                .groupBy("s").agg(F.max((F.col("ts") == 1).cast("int")).alias("has_f"),
-                                  F.max((F.col("ts") == 0).cast("int")).alias("has_u")))
-        state = (state.join(seen, "s", "left")
-                 .select("s", F.when(F.col("state") != 0, F.col("state"))
-                         .when(F.coalesce("has_f", F.lit(0)) == 1, F.lit(2))
-                         .when(F.coalesce("has_u", F.lit(0)) == 0, F.lit(1))
-                         .otherwise(F.lit(0)).alias("state"))).checkpoint(eager=True)
-        if state.where("state = 0").limit(1).count() == 0:
+        if pending.isEmpty():
             break
+        known = decided().select(F.col("s").alias("t"), F.col("state").alias("ts"))
+        per_site = (pending.join(known, "t", "left")
+                    .groupBy("s").agg(F.max((F.col("ts") == 1).cast("int")).alias("has_f"),
+                                      F.max(F.col("ts").isNull().cast("int")).alias("has_u")))
+        newly = (per_site.where((F.col("has_f") == 1) | (F.col("has_u") == 0))
+                 .select("s", F.when(F.col("has_f") == 1, F.lit(2)).otherwise(F.lit(1)).alias("state"))
+                 .checkpoint(eager=True))
+        rounds.append(newly)
+        pending = pending.join(newly.select("s"), "s", "left_anti").checkpoint(eager=True)
     else:
         raise RuntimeError(f"vertex assignment did not settle in {max_rounds} rounds")
-    return (sites.join(state.where("state = 1").select(F.col("s").alias("sord")), "sord")
+    return (sites.join(decided().where("state = 1").select(F.col("s").alias("sord")), "sord")
             .select("sord", "x", "y"))
 
 
