@@ -226,3 +226,12 @@ def test_segment_wkt_format(spark, data_dir):
     for r in rows:
         assert len(r.travel_segments) == r.num_days_driving
         assert all(pattern.match(w) for w in r.travel_segments)
+
+
+def test_travel_times_are_symmetric(spark, data_dir):
+    times = {(r.origin, r.destination): r.hours for r in q.cluster_travel_times(spark, data_dir).collect()}
+    assert times
+    both = [(a, b) for (a, b) in times if (b, a) in times]
+    for a, b in both:
+        assert times[(a, b)] == pytest.approx(times[(b, a)], rel=1e-9)
+    assert all(h == 0.0 for (a, b), h in times.items() if a == b)
