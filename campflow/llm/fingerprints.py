@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campflow.llm.shared import read_table
+from campflow.llm.shared import read_table, with_range
 
 LEXICON_BITS = 21
 SUBLEXICONS = 32
@@ -99,24 +99,12 @@ def _chunks(hashes: Column) -> Column:
 def with_next_row(df: DataFrame, order: str, carried: list[str]) -> DataFrame:
     """Add ``next``: the ``carried`` columns of the row with the next lower ``order``; after the last, the first.
 
-    Rows are dealt into ranges of ``order`` by approximate quantiles, a few for each
-    shuffle partition.  A quantile is the value of an existing row, so that row is the
-    one that follows the range above it, and it is sent there too.  Rows with equal
-    ``order`` follow each other by their carried columns; null order sorts lowest.
+    Rows are dealt into ranges of ``order``.  A range ends at the value of an existing
+    row, so that row is the one that follows the range above it, and it is sent there
+    too.  Rows with equal ``order`` follow each other by their carried columns; null order sorts lowest.
     """
-    spark = df.sparkSession
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.coalesce(F.col(order).cast("long"), F.lit(-(1 << 63)))
-    df = df.withColumn("_key", key)
-    quantiles = [i / ranges for i in range(1, ranges)]
-    cuts, last = df.agg(F.percentile_approx("_key", quantiles, 20 * ranges), F.max("_key")).first()
-    cuts = sorted(set(cuts or []) - {last})
-    steps = range(max(1, len(cuts)).bit_length() - 1, -1, -1)
-    bounds = F.lit(cuts).cast("array<long>") if cuts else F.array().cast("array<long>")
-    df = df.withColumn("_range", F.lit(0))
-    for step in steps:
-        ahead = F.col("_range") + (1 << step)
-        df = df.withColumn("_range", F.when(F.get(bounds, ahead - 1) < F.col("_key"), ahead).otherwise(F.col("_range")))
+    ranges = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df, bounds, last = with_range(df.withColumn("_key", F.coalesce(F.col(order).cast("long"), F.lit(-(1 << 63)))), "_key", ranges)
     no = F.lit(None).cast("int")
     above = F.when(F.get(bounds, F.col("_range")) == F.col("_key"), F.col("_range") + 1).otherwise(no)
     wrapped = F.when(F.col("_key") == F.lit(last), F.lit(0)).otherwise(no)

@@ -32,6 +32,22 @@ def id_fold(doc_id: str, folds: int) -> F.Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
+def with_range(df: DataFrame, key: str, ranges: int) -> tuple[DataFrame, F.Column, int | None]:
+    """Deal rows into ``ranges`` value ranges of a long column, about equally full.
+
+    Adds ``_range`` (from 0) and returns the ranges' upper bounds, which are values of
+    existing rows, and the largest value.  Equal values share a range.
+    """
+    cuts, last = df.agg(F.percentile_approx(key, [i / ranges for i in range(1, max(2, ranges))], 20 * ranges), F.max(key)).first()
+    cuts = sorted(set(cuts or []) - {last})
+    bounds = F.lit(cuts).cast("array<long>") if cuts else F.array().cast("array<long>")
+    df = df.withColumn("_range", F.lit(0))
+    for step in range(len(cuts).bit_length() - 1, -1, -1):  # binary search
+        ahead = F.col("_range") + (1 << step)
+        df = df.withColumn("_range", F.when(F.get(bounds, ahead - 1) < F.col(key), ahead).otherwise(F.col("_range")))
+    return df, bounds, last
+
+
 def map_batches(df: DataFrame, fn: Callable[[dict[str, list]], dict[str, object]], schema: str) -> DataFrame:
     """Apply ``fn`` to each Arrow batch of ``df``: columns in as lists, columns out by name."""
     arrow_schema = _arrow_schema(df.sparkSession, schema)
