@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campflow.llm.shared import read_table, with_range
+from campflow.llm.shared import let, read_table, with_range
 
 LEXICON_BITS = 21
 SUBLEXICONS = 32
@@ -63,8 +63,8 @@ def add_fingerprint(df: DataFrame, text: str, name: str, lexicon: Column) -> Dat
     hashes = []
     for step in (0, 1):
         sparse = f"_sparse{step}"
-        df = df.withColumn(sparse, F.expr(
-            f"sort_array(filter(_terms, h -> (shiftrightunsigned(h, 32) & (shiftleft(1L, _level + {step}) - 1)) = 0))"))
+        df = df.withColumn(sparse, let(F.struct("_terms", F.expr(f"shiftleft(1L, _level + {step}) - 1").alias("mask")), lambda v: F.sort_array(F.filter(
+            v["_terms"], lambda h: F.shiftrightunsigned(h, 32).bitwiseAND(v["mask"]) == 0))))
         hashes += [_subset_hash(sparse, k) for k in range(SUBLEXICONS)]
     return df.withColumn(name, F.concat(F.lpad(F.col("_level").cast("string"), 2, "0"), *hashes)).drop(
         "_all", "_known", "_terms", "_level", "_sparse0", "_sparse1")

@@ -159,10 +159,14 @@ def similar_components(documents: DataFrame, width: int = 5, percent: int = 80)
     held = held.join(holders, "token").select("set", "n", F.xxhash64("n", "who").alias("token")).distinct()
     held = stage(held, "tokens")
 
-    # Each set joins the group of its commonest token; large groups are cut by hash.
-    home = held.groupBy("set").agg(F.max(F.struct("n", "token")).alias("home"))
-    cut = F.pmod(F.xxhash64("set", F.lit(1)), F.ceil(F.col("home.n") / GROUP_SIZE))
-    home = stage(home.select("set", F.xxhash64("home.token", cut).alias("group")), "groups")
+    # A set's home is its commonest token.  Sets of one home move together to the largest home
+    # found among those that hold that token, so that a family of near copies shares a few groups.
+    home = stage(held.groupBy("set").agg(F.max(F.struct("n", "token")).alias("home")), "homes")
+    lead = held.join(home, "set").groupBy("token").agg(F.max("home").alias("lead"))
+    home = home.join(lead, F.col("home.token") == F.col("token")).select("set", F.col("lead.token").alias("lead"))
+    sizes = home.groupBy("lead").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("groups"))
+    cut = F.pmod(F.xxhash64("set", F.lit(1)), F.col("groups"))
+    home = stage(home.join(sizes, "lead").select("set", F.xxhash64("lead", cut).alias("group")), "groups")
     matrix = held.join(home, "set").select("token", "group").distinct()
     pairs = (matrix.alias("a").join(matrix.alias("b"), "token").where("a.group <= b.group")
              .select(F.col("a.group").alias("left"), F.col("b.group").alias("right")).distinct())

@@ -32,6 +32,11 @@ def id_fold(doc_id: str, folds: int) -> F.Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
+def let(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+    """``use(value)`` with ``value`` computed once per row, also where ``use`` refers to it inside a lambda."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def with_range(df: DataFrame, key: str, ranges: int) -> tuple[DataFrame, F.Column, int | None]:
     """Deal rows into ``ranges`` value ranges of a long column, about equally full.
 
