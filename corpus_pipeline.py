@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campflow.llm import mixing, near_duplicates, packing, quality
+from campflow.llm import line_runs, mixing, near_duplicates, packing, quality
 from campflow.llm.shared import read_table, stage
 
 
@@ -21,6 +21,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality.keep_good_texts(docs, quality.fit_line_model(docs, read_table(spark, sf_dir, "labels")))
 
 
+def delete_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Delete later copies of repeated line runs; documents that lose all of their lines go."""
+    shorter = line_runs.delete_repeated_lines(docs).where("n_deleted = 0 or text <> ''")
+    return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by near-equal texts, keep the one with the smallest id."""
     found = near_duplicates.similar_components(docs)
@@ -42,6 +48,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 STAGES = [
     ("quality classifier", keep_good_documents),
+    ("line dedup", delete_repeated_passages),
     ("n-gram Jaccard join", keep_one_of_similar),
     ("mixing sources", mix_to_weights),
     ("best-fit packing", pack_sequences),
