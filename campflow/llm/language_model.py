@@ -28,7 +28,7 @@ HELD_OUT_FOLD = 2
 BUCKETS = 16
 # Every so manieth block gives the counts that the mixture weights are learned from.
 WEIGHT_BLOCKS = 8
-FLUSH_CHARS = 1 << 24
+FLUSH_CHARS = 1 << 22
 END = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -40,7 +40,8 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(3) + word)
+    """Keys of word pairs; 56 bits of them tell pairs apart well enough and make smaller messages."""
+    return mix(before * np.uint64(3) + word) & ~np.uint64(0xFF)
 
 
 def _count(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,11 +50,12 @@ def _count(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, np.bincount(place, learned, len(distinct)).astype(np.int64)
 
 
-def _block_counts(texts: list[str | None], learn: list[bool]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Counts of single words and of word pairs."""
+def _block_counts(texts: list[str | None], learn: list[bool]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Counts of single words, then of word pairs."""
     tokens, before, sizes = _tokens(texts)
-    learned = np.repeat(np.asarray(learn, float), sizes)
-    return [_count(tokens, learned), _count(_pair(before, tokens), learned)]
+    learned = np.repeat(np.asarray(learn, bool), sizes)
+    yield _count(tokens, learned)
+    yield _count(_pair(before, tokens), learned)
 
 
 def _gather_counts(docs: DataFrame, shards: int) -> DataFrame:
@@ -61,8 +63,8 @@ def _gather_counts(docs: DataFrame, shards: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, tuple[list, list]] = {}
         size = 0
-        for batch in batches:
-            for block, text, learn in zip(*(batch[c].to_pylist() for c in ("block", "text", "learn")), strict=True):
+        for part in (batch.slice(at, 500) for batch in batches for at in range(0, batch.num_rows, 500)):
+            for block, text, learn in zip(*(part[c].to_pylist() for c in ("block", "text", "learn")), strict=True):
                 texts, learns = waiting.setdefault(block, ([], []))
                 texts.append(text)
                 learns.append(learn)
@@ -123,22 +125,28 @@ class BlockCounts:
     """Counts over all learned texts of what a block's texts hold."""
 
     def __init__(self, docs: pa.Table, totals: pa.Table):
-        texts, learn = docs["text"].to_pylist(), docs["learn"].to_pylist()
-        self.tokens, self.before, self.sizes = _tokens(texts)
+        learn = docs["learn"].to_numpy()
+        self.tokens, self.before, self.sizes = _tokens(docs["text"].to_pylist())
+        self.learned = np.repeat(learn, self.sizes)
+        words, counts = self._known(0, self.tokens, totals)
+        self.of_word, self.of_before = (counts[np.searchsorted(words, keys)] for keys in (self.tokens, self.before))
+        del words, counts
         self.pairs = _pair(self.before, self.tokens)
-        self.learned = np.repeat(np.asarray(learn, bool), self.sizes)
-        self.text = np.repeat(np.arange(len(texts)), self.sizes)
-        known = [_count(keys, self.learned.astype(float)) for keys in (self.tokens, self.pairs)]
-        for order, keys, counts in zip(*(totals[c].to_pylist() for c in ("order", "keys", "totals")), strict=True):
-            keys, (distinct, own) = _unpack(keys), known[order]
-            own[np.searchsorted(distinct, keys)] = _unpack(counts, False).astype(np.int64)
-        self.of_word, self.of_before, self.of_pair = (
-            counts[np.searchsorted(distinct, keys)] for (distinct, counts), keys in
-            ((known[0], self.tokens), (known[0], self.before), (known[1], self.pairs)))
+        pairs, counts = self._known(1, self.pairs, totals)
+        self.of_pair = counts[np.searchsorted(pairs, self.pairs)]
+
+    def _known(self, order: int, keys: np.ndarray, totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The block's own counts, corrected by the totals it got."""
+        distinct, counts = _count(keys, self.learned)
+        for of, told, total in zip(*(totals[c] for c in ("order", "keys", "totals")), strict=True):
+            if of.as_py() == order:
+                counts[np.searchsorted(distinct, _unpack(told.as_py()))] = _unpack(total.as_py(), False).astype(np.int64)
+        return distinct, counts
 
     def own(self, keys: np.ndarray) -> np.ndarray:
         """How often each token's key occurs in its own text."""
-        _, place, times = np.unique(mix(keys + self.text.astype(np.uint64)), return_inverse=True, return_counts=True)
+        text = np.repeat(np.arange(len(self.sizes), dtype=np.uint64), self.sizes)
+        _, place, times = np.unique(mix(keys + text), return_inverse=True, return_counts=True)
         return times[place]
 
 
