@@ -40,8 +40,8 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Keys of word pairs; 56 bits of them tell pairs apart well enough and make smaller messages."""
-    return mix(before * np.uint64(3) + word) & ~np.uint64(0xFF)
+    """Keys of word pairs; 48 bits of them tell pairs apart well enough and make smaller messages."""
+    return mix(before * np.uint64(3) + word) & ~np.uint64(0xFFFF)
 
 
 def _count(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +169,7 @@ def learn_weights(cells: list[tuple[int, int, int, float]], n_distinct: int, rou
     if not cells:
         return weights
     bucket, pair, word, n = (np.array(c) for c in zip(*cells, strict=True))
-    shares = np.stack([np.where(pair > -99, 10.0 ** (pair / 8), 0), np.where(word > -99, 10.0 ** (word / 8), 0),
+    shares = np.stack([np.where(pair > -96, 10.0 ** (pair / 8), 0), np.where(word > -96, 10.0 ** (word / 8), 0),
                        np.full(len(n), 1 / (n_distinct + 1))], 1)
     weights = np.full((BUCKETS, 3), 1 / 3)
     for _ in range(rounds):
@@ -189,7 +189,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     Texts of fold ``HELD_OUT_FOLD`` are scored but not learned from.  Null and empty
     texts consist of their end only; rows that repeat an id count and score each.
     """
-    blocks = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = documents.select(F.col("doc_id").cast("long"), "text", (id_fold("doc_id", FOLDS) != HELD_OUT_FOLD).alias("learn"))
     docs, _, _ = with_range(docs, "doc_id", blocks)
     docs = docs.withColumnRenamed("_range", "block")
@@ -206,9 +206,12 @@ def score_texts(documents: DataFrame) -> DataFrame:
         rows = c.learned
         of_before = c.of_before - c.own(c.before)
         shares = _shares(c.of_word - c.own(c.tokens), of_before, c.of_pair - c.own(c.pairs), n_counted, n_distinct)[rows]
-        steps = np.where(shares[:, :2] > 0, np.rint(8 * np.log10(np.maximum(shares[:, :2], 1e-12))), -99).astype(int)
-        cells, n = np.unique(np.column_stack([_bucket(of_before[rows]), steps]), axis=0, return_counts=True)
-        return pa.table({k: pa.array(v, pa.int64()) for k, v in zip(names, [*cells.T, n], strict=True)})
+        cell = _bucket(of_before[rows])
+        for i in range(2):
+            cell = cell * 100 + np.rint(-8 * np.log10(np.maximum(shares[:, i], 1e-12))).astype(int)
+        cell, n = np.unique(cell, return_counts=True)
+        cells = [cell // 10_000, -(cell // 100 % 100), -(cell % 100), n]
+        return pa.table({k: pa.array(v, pa.int64()) for k, v in zip(names, cells, strict=True)})
 
     some = F.col("block") % WEIGHT_BLOCKS == 0
     cells = (docs.where(some).groupBy("block").cogroup(totals.where(some).groupBy("block"))
