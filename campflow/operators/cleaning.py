@@ -30,9 +30,25 @@ CAST_TYPES = {
 }
 
 
+# How a value of each type is written; Spark's casts also take years alone, NaN or trailing text.
+FORMS = {
+    "date": r"^\s*\d{4}-\d{2}-\d{2}\s*$",
+    "timestamp_ntz": r"^\s*\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*$",
+    "int": r"^\s*[+-]?\d+\s*$",
+    "double": r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$",
+}
+
+
+def _typed(c: str) -> Column:
+    """The value in its type, or NULL if its text isn't written as one."""
+    return F.when(F.col(c).rlike(FORMS[CAST_TYPES[c]]), F.trim(c).try_cast(CAST_TYPES[c]))
+
+
 def _cast(c: str, strict: bool) -> Column:
-    value = F.nullif(F.col(c), F.lit(""))
-    return (value.cast(CAST_TYPES[c]) if strict else value.try_cast(CAST_TYPES[c])).alias(c)
+    if strict:
+        bad = (F.col(c) != "") & _typed(c).isNull()
+        return F.when(bad, F.raise_error(F.concat(F.lit(f"{c} is not a {CAST_TYPES[c]}: "), F.col(c)))).otherwise(_typed(c)).alias(c)
+    return _typed(c).alias(c)
 
 
 def type_reservations(raw: DataFrame, strict: bool = True) -> DataFrame:
@@ -49,8 +65,8 @@ def cast_failures(raw: DataFrame) -> DataFrame:
     """Every non-empty value that would not cast: ``historicalreservationid, column_name, value``."""
     checks = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"),
-                 ((F.col(c) != "") & F.col(c).try_cast(t).isNull()).alias("bad"))
-        for c, t in CAST_TYPES.items()])
+                 ((F.col(c) != "") & _typed(c).isNull()).alias("bad"))
+        for c in CAST_TYPES])
     return (raw.select("historicalreservationid", F.explode(checks).alias("c"))
             .where("c.bad")
             .select("historicalreservationid", "c.column_name", "c.value"))

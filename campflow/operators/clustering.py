@@ -115,11 +115,15 @@ def cluster_sites(sites: DataFrame, key_cols: list[str], x_col: str, y_col: str,
 
 def cluster_sweep(sites: DataFrame, x_col: str, y_col: str, ks: list[int],
                   seed: int = DEFAULT_SEED) -> DataFrame:
-    """For each k an independent fit; ``k, k_clusters (1..k), sites, sse`` per cluster."""
+    """For each k an independent fit; ``k, k_clusters (1..k), sites, sse`` per cluster.
+
+    k stops at the number of distinct points; values that then are equal are fitted once.
+    """
     out = None
     spark = sites.sparkSession
-    cached = sites.select(x_col, y_col).persist()
-    for k in ks:
+    cached = sites.select(x_col, y_col).checkpoint(eager=True)
+    most = cached.distinct().count()
+    for k in sorted({min(k, most) for k in ks}):
         labelled, centres = kmeans_fixed_point(cached, x_col, y_col, k, seed)
         kk = len(centres)
         per = (labelled.groupBy("k_clusters")
@@ -132,7 +136,6 @@ def cluster_sweep(sites: DataFrame, x_col: str, y_col: str, ks: list[int],
                        "sites", "sse"))
         per = per.checkpoint(eager=True)
         out = per if out is None else out.unionByName(per)
-    cached.unpersist()
     if out is None:
         schema = "k int, k_clusters int, sites bigint, sse double"
         return spark.createDataFrame([], schema)

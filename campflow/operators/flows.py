@@ -72,6 +72,23 @@ def daily_positions(master: DataFrame) -> DataFrame:
                     "p.segment", "people"))
 
 
+def transit_by_state(positions: DataFrame, pieces: DataFrame, states: DataFrame) -> DataFrame:
+    """``day, state, people, reservations`` of all transit rows.
+
+    A row counts in the state that holds the last point of its day's piece; on a
+    shared border the lower code counts, and outside every state it is NULL.
+    """
+    last = F.element_at("geom", -1)
+    ends = pieces.select("trip_id", "segment", last["x"].alias("x"), last["y"].alias("y"))
+    held = spatial.points_in_areas(ends, ["trip_id", "segment"], "x", "y", spatial.area_edges(states, "geom", "state"))
+    of_piece = held.groupBy("trip_id", "segment").agg(F.min("area_id").alias("state"))
+    # Summed per piece first, so that no busy route sends all of its rows to one task.
+    per_piece = (positions.where("position = 'transit'").groupBy("day", "trip_id", "segment")
+                 .agg(F.sum("people").alias("people"), F.count("*").alias("reservations")))
+    return (per_piece.join(of_piece, ["trip_id", "segment"], "left").groupBy("day", "state")
+            .agg(F.sum("people").cast("bigint").alias("people"), F.sum("reservations").alias("reservations")))
+
+
 def facility_occupancy(clean: DataFrame) -> DataFrame:
     """People and reservations per day and facility from the clean reservations."""
     return (clean.select("facilityid", party_size().alias("people"),

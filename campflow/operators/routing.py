@@ -58,7 +58,10 @@ class _Graph:
     """Compressed adjacency of the undirected road graph."""
 
     def __init__(self, ids, src, dst, cost):
-        ok = (~np.isnan(cost)) & (cost >= 0) & (src != dst) & (src >= 0) & (dst >= 0)
+        ok = (~np.isnan(cost)) & (cost >= 0) & (src >= 0) & (dst >= 0)
+        # A vertex with only a road back to itself still reaches itself.
+        self.nodes = np.unique(np.concatenate([src[ok], dst[ok]]))
+        ok &= src != dst
         ids, src, dst, cost = ids[ok], src[ok], dst[ok], cost[ok]
         u = np.concatenate([src, dst])
         v = np.concatenate([dst, src])
@@ -70,7 +73,6 @@ class _Graph:
         keep = np.ones(len(u), dtype=bool)
         keep[1:] = (u[1:] != u[:-1]) | (v[1:] != v[:-1])
         u, v, c, e = u[keep], v[keep], c[keep], e[keep]
-        self.nodes = np.unique(np.concatenate([u, v])) if len(u) else np.zeros(0, dtype=np.int64)
         ui = np.searchsorted(self.nodes, u)
         vi = np.searchsorted(self.nodes, v)
         self.offsets = np.zeros(len(self.nodes) + 1, dtype=np.int64)
@@ -252,7 +254,7 @@ def travel_times(spark, roads_path: str, origins: DataFrame, destinations: DataF
     if strategy == "auto":
         strategy = "search" if _edge_count(roads_path, spark) <= max_search_edges else "relax"
     if strategy == "relax":
-        labels = _relax_labels(spark.read.parquet(roads_path), o, 100000)
+        labels = _relax_labels(spark.read.parquet(roads_path), o)
         return (labels.join(d.withColumnRenamed("destination", "node"), "node")
                 .select("origin", F.col("node").alias("destination"), F.col("d").alias("hours")))
     # Destination vertices are snapped cluster centres: at most k of them.
@@ -274,14 +276,14 @@ def _adjacency(roads: DataFrame) -> DataFrame:
     return best.select("u", "v", F.col("b.w").alias("w"), F.col("b.edge").alias("edge"))
 
 
-def _relax_labels(roads: DataFrame, origins: DataFrame, max_rounds: int) -> DataFrame:
+def _relax_labels(roads: DataFrame, origins: DataFrame) -> DataFrame:
     """``origin, node, d, edge, pred``: least cost from each origin to every reachable node."""
     adj = _adjacency(roads).checkpoint(eager=True)
     labels = origins.select("origin", F.col("origin").alias("node"), F.lit(0.0).alias("d"),
                             F.lit(-1).cast("bigint").alias("edge"),
                             F.lit(None).cast("bigint").alias("pred")).distinct().checkpoint(eager=True)
     frontier = labels
-    for _ in range(max_rounds):
+    while True:
         offers = (frontier.select("origin", F.col("node").alias("u"), F.col("d").alias("du"))
                   .join(adj, "u")
                   .select("origin", F.col("v").alias("node"), (F.col("du") + F.col("w")).alias("d"),
@@ -297,18 +299,17 @@ def _relax_labels(roads: DataFrame, origins: DataFrame, max_rounds: int) -> Data
         labels = (labels.join(improved.select("origin", "node"), ["origin", "node"], "left_anti")
                   .unionByName(improved).checkpoint(eager=True))
         frontier = improved
-    raise RuntimeError(f"routing did not settle in {max_rounds} rounds")
 
 
-def relax_costs(roads: DataFrame, pairs: DataFrame, max_rounds: int = 100000) -> DataFrame:
-    labels = _relax_labels(roads, pairs.select("origin").distinct(), max_rounds)
+def relax_costs(roads: DataFrame, pairs: DataFrame) -> DataFrame:
+    labels = _relax_labels(roads, pairs.select("origin").distinct())
     return (pairs.join(labels.select("origin", F.col("node").alias("destination"), F.col("d").alias("hours")),
                        ["origin", "destination"]))
 
 
-def relax_paths(roads: DataFrame, pairs: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def relax_paths(roads: DataFrame, pairs: DataFrame) -> DataFrame:
     """Path steps by frontier relaxation, then a walk back over predecessors."""
-    labels = _relax_labels(roads, pairs.select("origin").distinct(), max_rounds)
+    labels = _relax_labels(roads, pairs.select("origin").distinct())
     adj = _adjacency(roads)
     # Walk back from each destination: rows (trip, node, edge into node, pred, hop index).
     cur = (pairs.join(labels.select("origin", F.col("node").alias("destination"), "edge", "pred", "d"),
@@ -316,7 +317,7 @@ def relax_paths(roads: DataFrame, pairs: DataFrame, max_rounds: int = 100000) ->
            .select("trip_id", "origin", F.col("destination").alias("node"), "edge", "pred", "d",
                    F.lit(0).alias("back")))
     steps = cur
-    for _ in range(max_rounds):
+    while True:
         nxt = (cur.where(F.col("node") != F.col("origin"))
                .select("trip_id", "origin", F.col("pred").alias("node"), (F.col("back") + 1).alias("back"))
                .join(labels, ["origin", "node"])

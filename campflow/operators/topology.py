@@ -141,23 +141,20 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, vertex_col: str = "vertex_id",
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, vertex_col: str = "vertex_id") -> DataFrame:
     """``vertex_col, component``: component is the smallest vertex id reachable."""
     e = (edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
          .where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
          .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
     e = e.checkpoint(eager=True)
     prev = None
-    for _ in range(max_rounds):
+    while True:
         e = _large_star(e).distinct()
         e = _small_star(e).distinct().checkpoint(eager=True)
         sig = e.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).first()
         if prev is not None and sig == prev:
             break
         prev = sig
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labels = e.groupBy("u").agg(F.min("v").alias("component"))
     v = vertices.select(F.col(vertex_col).alias("u"))
     return (v.join(labels, "u", "left")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from campflow.operators import cleaning, clustering, flows, roads, routes, routing, topology, trips
 from campflow.operators.numbering import number_rows
 from campflow.session import new_run_dir
-from campflow.sources.tables import Inputs, append_routes, register_view, write_table
+from campflow.sources.tables import Inputs, append_routes, is_complete, register_view, write_table
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +34,22 @@ ROUTE_SCHEMA = "trip_id string, agg_cost double, geom array<array<struct<x:doubl
 
 
 class FlowRun:
-    """One end-to-end run over a folder holding the four raw input tables."""
+    """One end-to-end run over a folder holding the four raw input tables.
+
+    With ``resume`` the run goes on in the ``run_dir`` of a stopped one, also from another
+    session: stages that were written to their end are opened, the others built anew,
+    and only trips without a route are routed.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, run_dir: str | None = None,
                  zip_clusters: int = ZIP_CLUSTERS, facility_clusters: int = FACILITY_CLUSTERS,
-                 seed: int = CLUSTER_SEED, route_batch_rows: int = ROUTE_BATCH_ROWS):
+                 seed: int = CLUSTER_SEED, route_batch_rows: int = ROUTE_BATCH_ROWS,
+                 resume: bool = False, export: str = "parquet"):
+        if resume and not run_dir:
+            raise ValueError("a resumed run needs the run_dir of the stopped one")
         self.spark = spark
-        self.inputs = Inputs(spark, data_dir)
+        self.inputs = Inputs(spark, data_dir, export)
+        self.resume = resume
         self.run_dir = run_dir or new_run_dir(spark)
         self.zip_clusters = zip_clusters
         self.facility_clusters = facility_clusters
@@ -53,7 +62,10 @@ class FlowRun:
 
     def _stage(self, name: str, build, mode: str = "errorifexists") -> DataFrame:
         if name not in self._done:
-            self._done[name] = write_table(build(), self.path(name), mode)
+            if self.resume and is_complete(self.spark, self.path(name)):
+                self._done[name] = self.spark.read.parquet(self.path(name))
+            else:
+                self._done[name] = write_table(build(), self.path(name), "overwrite" if self.resume else mode)
         return self._done[name]
 
     # --- reservations ------------------------------------------------------------
@@ -78,9 +90,11 @@ class FlowRun:
 
     def _vertex_assignment(self):
         if "_vertices" not in self._done:
-            assigned, vertices = topology.assign_vertices(self._selected_roads())
-            self._done["_assigned"] = write_table(assigned, self.path("road_end_vertices"), "overwrite")
-            self._done["_vertices"] = write_table(vertices, self.path("vertex_points"), "overwrite")
+            tables = self.path("road_end_vertices"), self.path("vertex_points")
+            if not (self.resume and all(is_complete(self.spark, t) for t in tables)):
+                for table, path in zip(topology.assign_vertices(self._selected_roads()), tables, strict=True):
+                    write_table(table, path, "overwrite")
+            self._done["_assigned"], self._done["_vertices"] = map(self.spark.read.parquet, tables)
         return self._done["_assigned"], self._done["_vertices"]
 
     def network(self) -> DataFrame:
@@ -177,7 +191,7 @@ class FlowRun:
 
     def _read_or_empty(self, name: str, schema) -> DataFrame:
         try:
-            return self.spark.read.parquet(self.path(name))
+            return self.spark.read.schema(schema).parquet(self.path(name))
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
@@ -200,7 +214,7 @@ class FlowRun:
         """Route rows ``lo <= row_number < hi`` that are not in the route table yet."""
         batch = numbered.where((F.col("row_number") >= lo) & (F.col("row_number") < hi))
         try:
-            have = self.spark.read.parquet(self.path("routes")).select("trip_id")
+            have = self.spark.read.schema(ROUTE_SCHEMA).parquet(self.path("routes")).select("trip_id")
             batch = batch.join(have, "trip_id", "left_anti")
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
@@ -231,6 +245,12 @@ class FlowRun:
     def positions(self) -> DataFrame:
         return flows.daily_positions(self.master())
 
+    def transit_by_state(self) -> DataFrame:
+        """People in transit per day by the state that their day's segment ends in."""
+        with_days = self.route_lines().select("trip_id", "geom_simple", routes.driving_days("agg_cost").alias("num_days_driving"))
+        return self._stage("transit_by_state", lambda: flows.transit_by_state(
+            self.positions(), routes.split_by_day(with_days), self.inputs.state_areas()))
+
     def occupancy(self) -> DataFrame:
         return self._stage("facility_occupancy", lambda: flows.facility_occupancy(self.clean()))
 

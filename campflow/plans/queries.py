@@ -305,6 +305,10 @@ def seasonal_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.seasonal_shift(shared_run(spark, data_dir).master())
 
 
+def route_day_positions_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_run(spark, data_dir).transit_by_state()
+
+
 def state_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.state_flow_matrix(shared_run(spark, data_dir).clean())
 

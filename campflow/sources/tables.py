@@ -21,9 +21,6 @@ RESERVATION_COLUMNS = [
 ]
 RESERVATION_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RESERVATION_COLUMNS])
 
-ZIP_POINT_SCHEMA = T.StructType([T.StructField("zcta5ce10", T.StringType()),
-                                 T.StructField("geom", T.StringType())])
-
 OSM_LINE_SCHEMA = T.StructType([
     T.StructField("ogc_fid", T.LongType()),
     T.StructField("_ogr_geometry_", T.BinaryType()),
@@ -35,34 +32,30 @@ OSM_LINE_SCHEMA = T.StructType([
     T.StructField("other_tags", T.StringType()),
 ])
 
-STUDY_AREA_SCHEMA = T.StructType([T.StructField("area_id", T.LongType()),
-                                  T.StructField("name", T.StringType()),
-                                  T.StructField("geom", T.StringType())])
-
 
-def _read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def _read(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".csv"):
-        reader = spark.read.option("header", True).option("multiLine", False)
-        return reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
+        # Without a schema, columns keep their header names and stay text.
+        return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     return spark.read.parquet(path)
 
 
-def table_path(folder: str, name: str) -> str:
+def table_path(folder: str, name: str, kind: str = "parquet") -> str:
     """Path of one input table (``name.parquet``) inside a data folder."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{folder.rstrip('/')}/{name}.{kind}"
 
 
 def read_reservations(spark: SparkSession, path: str) -> DataFrame:
-    """Raw reservations, every column as text; missing columns of an export read as ''."""
-    df = _read(spark, path, RESERVATION_SCHEMA)
+    """Raw reservations, every column as text and matched by name; missing columns and values read as ''."""
+    df = _read(spark, path)
     present = set(df.columns)
-    return df.select(*[(F.col(c).cast("string") if c in present else F.lit("")).alias(c)
+    return df.select(*[(F.coalesce(F.col(c).cast("string"), F.lit("")) if c in present else F.lit("")).alias(c)
                        for c in RESERVATION_COLUMNS])
 
 
 def read_zip_points(spark: SparkSession, path: str) -> DataFrame:
     """ZIP code points: ``zcta5ce10`` text and ``geom`` WKT point in metres."""
-    return _read(spark, path, ZIP_POINT_SCHEMA).select(
+    return _read(spark, path).select(
         F.col("zcta5ce10").cast("string"), F.col("geom").cast("string"))
 
 
@@ -75,26 +68,33 @@ def read_osm_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_study_area(spark: SparkSession, path: str) -> DataFrame:
     """Study-area rows: ``area_id``, ``name`` and a WKT (multi)polygon in metres."""
-    return _read(spark, path, STUDY_AREA_SCHEMA).select(
+    return _read(spark, path).select(
         F.col("area_id").cast("bigint"), F.col("name").cast("string"), F.col("geom").cast("string"))
 
 
 class Inputs:
-    """The four raw inputs of a run, read lazily from one folder of Parquet files."""
+    """The raw inputs of a run, read lazily from one folder.
+
+    The reservation export and the ZIP points may be CSV files (``export="csv"``).
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, export: str = "parquet"):
         self.spark = spark
         self.folder = folder
+        self.export = export
 
     def reservations(self) -> DataFrame:
-        return read_reservations(self.spark, table_path(self.folder, "reservations"))
+        return read_reservations(self.spark, table_path(self.folder, "reservations", self.export))
 
     def zip_points(self) -> DataFrame:
-        return read_zip_points(self.spark, table_path(self.folder, "zip_points"))
+        return read_zip_points(self.spark, table_path(self.folder, "zip_points", self.export))
 
     def osm_lines(self) -> DataFrame:
         return read_osm_lines(self.spark, table_path(self.folder, "osm_lines"))
 
+    def state_areas(self) -> DataFrame:
+        return self.spark.read.parquet(table_path(self.folder, "state_areas"))
+
     def study_area(self) -> DataFrame:
         return read_study_area(self.spark, table_path(self.folder, "study_area"))
 
@@ -109,6 +109,12 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end: Spark's writer leaves a marker file then."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def append_routes(routes: DataFrame, path: str, key: str = "trip_id") -> int:
     """Append routes whose key is not yet in the route table; a rerun adds nothing.
 
@@ -116,7 +122,7 @@ def append_routes(routes: DataFrame, path: str, key: str = "trip_id") -> int:
     """
     spark = routes.sparkSession
     try:
-        existing = spark.read.parquet(path).select(key).distinct()
+        existing = spark.read.schema(routes.schema).parquet(path).select(key).distinct()
         fresh = routes.join(existing, key, "left_anti")
     except Exception as exc:  # no table yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
