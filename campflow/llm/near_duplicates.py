@@ -48,6 +48,11 @@ def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
     return sets
 
 
+def _digest(shingles: np.ndarray) -> bytes | None:
+    """The same for equal sets; None for an empty one."""
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
+
+
 @cache
 def _size_classes(percent: int, most: int) -> list[tuple[int, int, int]]:
     """For each class of set sizes: the smallest size, the number of parts, and how many may be empty.
@@ -90,7 +95,8 @@ def part_tokens(shingles: np.ndarray, percent: int) -> np.ndarray:
         tokens.append(mix(content[filled] + mix(filled.astype(np.uint64) + np.uint64(c << 32))))
         if parts - len(filled) > may_be_empty:  # it may agree with another such set on empty parts only
             tokens.append(mix(np.array([c << 32 | 0xFFFFFFFF], np.uint64)))
-    return np.concatenate(tokens).view(np.int64) if tokens else np.empty(0, np.int64)
+    # 48 bits travel lighter; tokens that are equal by chance only cost a comparison.
+    return (np.concatenate(tokens) >> np.uint64(16)).view(np.int64) if tokens else np.empty(0, np.int64)
 
 
 def linked_forest(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
@@ -142,16 +148,19 @@ def similar_components(documents: DataFrame, width: int = 5, percent: int = 80)
     """
     def describe(b: dict[str, list]) -> dict[str, object]:
         sets = shingle_sets(b["text"], width)
-        return {"doc_id": b["doc_id"], "n_shingles": list(map(len, sets)),
-                "same": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                "tokens": [part_tokens(s, percent) for s in sets]}
+        return {"doc_id": b["doc_id"], "n_shingles": list(map(len, sets)), "same": list(map(_digest, sets))}
+
+    def tokens(b: dict[str, list]) -> dict[str, object]:
+        sets = shingle_sets(b["text"], width)
+        return {"same": list(map(_digest, sets)), "tokens": [part_tokens(s, percent) for s in sets]}
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    docs = stage(map_batches(texts, describe, "doc_id long, n_shingles long, same binary, tokens array<long>"), "sets")
+    docs = stage(map_batches(texts, describe, "doc_id long, n_shingles long, same binary"), "sets")
     first = docs.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"))
 
     # Documents by the tokens that several of them hold; the hash stands for a set.
-    held = docs.select(F.xxhash64("same").alias("set"), F.explode("tokens").alias("token"))
+    # Tokens are made twice, which costs less than keeping them.
+    held = map_batches(texts, tokens, "same binary, tokens array<long>").select(F.xxhash64("same").alias("set"), F.explode("tokens").alias("token"))
     repeated = held.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
     held = stage(held.join(repeated, "token").distinct(), "tokens")
     # Tokens held by the very same sets say the same.
@@ -167,20 +176,17 @@ def similar_components(documents: DataFrame, width: int = 5, percent: int = 80)
     sizes = home.groupBy("lead").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("groups"))
     cut = F.pmod(F.xxhash64("set", F.lit(1)), F.col("groups"))
     home = stage(home.join(sizes, "lead").select("set", F.xxhash64("lead", cut).alias("group")), "groups")
-    matrix = held.join(home, "set").select("token", "group").distinct()
-    pairs = (matrix.alias("a").join(matrix.alias("b"), "token").where("a.group <= b.group")
-             .select(F.col("a.group").alias("left"), F.col("b.group").alias("right")).distinct())
-
-    # Whole sets of the grouped documents, one for each distinct set.
-    chosen = first.select("first", F.xxhash64("same").alias("set")).join(home, "set").withColumnRenamed("first", "doc_id")
-    members = stage(map_batches(
-        texts.join(chosen, "doc_id").select("doc_id", "group", "text"),
-        lambda b: {"doc_id": b["doc_id"], "group": b["group"], "shingles": [s.tobytes() for s in shingle_sets(b["text"], width)]},
-        "doc_id long, group long, shingles binary").dropDuplicates(["doc_id"]), "members")
-    opened = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("group")).join(members, "group")
+    # A group opens for the documents that hold one of its tokens, in its own group one that others hold too.
+    held = held.join(home, "set").select("set", "token", "group")
+    matrix = held.groupBy("token", "group").agg(F.count("*").alias("n"))
+    opened = (held.join(matrix.withColumnRenamed("group", "other"), "token").where("group <> other or n > 1")
+              .select("set", "group", F.least("group", "other").alias("left"), F.greatest("group", "other").alias("right")).distinct())
+    opened = (opened.join(first.select("first", F.xxhash64("same").alias("set")), "set")
+              .select(F.col("first").alias("doc_id"), "group", "left", "right").join(texts, "doc_id"))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, sets = table["doc_id"].to_numpy(), [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        ids = table["doc_id"].to_numpy()
+        sets = shingle_sets(table["text"].to_pylist(), width)
         left = table["group"].to_numpy() == table["left"].to_numpy()
         order = np.concatenate([np.flatnonzero(left), np.flatnonzero(~left)])
         sets, n = [sets[i] for i in order], int(left.sum())
