@@ -15,7 +15,7 @@ from html.parser import HTMLParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campflow.llm.shared import map_batches, read_table
+from campflow.llm.shared import map_batches, read_table, stage
 
 REFERENCES = 2
 MAX_REFERENCE_CHARS = 200_000
@@ -210,6 +210,9 @@ def extract_main_text(pages: DataFrame, references: int = REFERENCES) -> DataFra
     characters; they are the ones with the smallest hashes, one per hash class, so a host of any size
     keeps ``references`` at most.  Null html counts as empty and gives an empty text;
     pages without a host are treated as one host's.
+
+    The picked ids and the reference pages are written first, so Spark knows their sizes
+    and moves the pages only where the references of all hosts are too large to broadcast.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
@@ -217,7 +220,7 @@ def extract_main_text(pages: DataFrame, references: int = REFERENCES) -> DataFra
     usable = rows.where(F.length("html").between(1, MAX_REFERENCE_CHARS)).select(
         "host", F.pmod(mark, F.lit(references)).alias("class"), mark.alias("mark"), "page_id")
     picked = usable.groupBy("host", "class").agg(F.min(F.struct("mark", "page_id")).alias("page")).select("page.page_id", "host")
-    samples = (rows.join(picked, ["page_id", "host"]).where(F.length("html").between(1, MAX_REFERENCE_CHARS))
+    samples = (rows.join(stage(picked, "picked"), ["page_id", "host"]).where(F.length("html").between(1, MAX_REFERENCE_CHARS))
                .groupBy("host").agg(F.slice(F.sort_array(F.collect_set("html")), 1, references).alias("samples")))
 
     def extract(b: dict[str, list]) -> dict[str, object]:
@@ -226,7 +229,7 @@ def extract_main_text(pages: DataFrame, references: int = REFERENCES) -> DataFra
         return {"page_id": b["page_id"], "url": b["url"], "text": texts, "n_chars": list(map(len, texts))}
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return map_batches(rows.join(samples, "host", "left").select("page_id", "url", "html", "samples"), extract,
+    return map_batches(rows.join(stage(samples, "references"), "host", "left").select("page_id", "url", "html", "samples"), extract,
                        f"page_id {kind}, url string, text string, n_chars long")
 
 
