@@ -12,14 +12,13 @@ import base64
 import gzip
 import hashlib
 import io
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campflow.llm.shared import map_batches, read_table, stage
+from campflow.llm.shared import map_batches, read_table
 from campflow.session import new_run_dir
 
 PAGES_PER_ARCHIVE = 5000
@@ -97,12 +96,19 @@ def read_record(stream: io.BufferedIOBase) -> tuple[bytes, dict[str, str], bytes
     return b"".join([*raw, b"\r\n", block, b"\r\n\r\n"]), headers, block
 
 
+def _stream(content: pa.Scalar) -> io.BufferedIOBase:
+    """An archive file's inflated bytes, whether it is one gzip member or many."""
+    return io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content.as_buffer())))
+
+
 def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite the archives in ``source`` with one gzip member per record; return their index.
 
-    Each file is inflated once, as a stream.  ``target/archives`` gets one folder per
-    archive and ``target/index`` one row per record: ``archive, record_id, start,
-    length``.  The writer ends each row with a zero byte.  A member ends with its size
+    Each file is inflated once, as a stream, and its task writes both the archive and its
+    index, so no record is shuffled.  ``target`` gets a folder ``part=archives`` and a folder
+    ``part=index``, each with one folder per archive; see ``read_index`` for the columns.
+
+    The writer ends each row with a zero byte.  A member ends with its size
     in little-endian order, so below 16 MB the member's own last byte is that zero; a
     longer member is followed by it, as padding that readers skip.
     """
@@ -110,56 +116,60 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"], strict=True):
                 archive, start = hashlib.sha1(path.as_py().encode()).hexdigest(), 0
-                stream = io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content.as_buffer())))
+                stream = _stream(content)
                 while (record := read_record(stream)) is not None:
                     member = gzip.compress(record[0], 6, mtime=0)
                     if member[-1] == 0:
                         member = member[:-1]
-                    row = [[archive], [record[1]["warc-record-id"]], [start], [len(member) + 1], [member]]
-                    yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, kinds, strict=True)], names)
-                    start += len(member) + 1
+                    length = len(member) + 1
+                    place = f"{start}\t{length}\t{record[1]['warc-record-id']}".encode()
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(["archives", "index"]), pa.array([archive] * 2), pa.array([start] * 2, pa.int64()),
+                         pa.array([member, place], pa.binary())], ["part", "archive", "start", "value"])
+                    start += length
 
-    names = ["archive", "record_id", "start", "length", "member"]
-    kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.binary()]
     files = spark.read.format("binaryFile").load(source).select("path", "content")
-    members = stage(files.mapInArrow(rewrite, "archive string, record_id string, start long, length long, member binary"), "members")
-    (members.repartition("archive").sortWithinPartitions("archive", "start").select("archive", F.col("member").cast("string"))
-     .write.partitionBy("archive").option("lineSep", "\0").text(f"{target}/archives"))
-    members.drop("member").write.parquet(f"{target}/index")
-    return spark.read.parquet(f"{target}/index")
+    (files.mapInArrow(rewrite, "part string, archive string, start long, value binary")
+     .sortWithinPartitions("part", "archive", "start").select("part", "archive", F.col("value").cast("string"))
+     .write.partitionBy("part", "archive").option("lineSep", "\0").text(target))
+    return read_index(spark, target)
+
+
+def read_index(spark: SparkSession, target: str) -> DataFrame:
+    """Where each record of normalised archives starts: ``archive, record_id, start, length``."""
+    rows = spark.read.option("recursiveFileLookup", True).option("lineSep", "\0").text(target)
+    path, place = F.col("_metadata.file_path"), F.split("value", "\t", 3)
+    return rows.where(path.contains("/part=index/")).select(
+        F.regexp_extract(path, "archive=([0-9a-f]+)", 1).alias("archive"), place[2].alias("record_id"), place[0].cast("long").alias("start"), place[1].cast("long").alias("length"))
 
 
 def read_archives(spark: SparkSession, target: str) -> DataFrame:
-    """Read normalised archives back by their index.
+    """Read every record of normalised archives, from start to end of each file.
 
     Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to``.  Each
     response's size and digest come from its payload, and a revisit's from its headers.
     """
-    index = spark.read.parquet(f"{target}/index").groupBy("archive").agg(
-        F.sort_array(F.collect_list(F.struct("start", "length"))).alias("places"))
-    archives = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{target}/archives")
-                .select(F.regexp_extract("path", "archive=([0-9a-f]+)", 1).alias("archive"), "content"))
-
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for places, content in zip(batch["places"], batch["content"], strict=True):
-                data, rows = memoryview(content.as_buffer()), []
-                for place in places.as_py():
-                    member = data[place["start"]:place["start"] + place["length"]]
-                    inflated = zlib.decompressobj(31).decompress(member)
-                    _, headers, block = read_record(io.BytesIO(inflated))
+            for content in batch["content"]:
+                stream, rows = _stream(content), []
+                while (record := read_record(stream)) is not None:
+                    _, headers, block = record
                     head, _, payload = block.partition(b"\r\n\r\n")
                     response = headers["warc-type"] == "response"
                     said = head.lower().rpartition(b"content-length:")[2].split()[0]
                     digest = sha1_base32(payload) if response else headers["warc-payload-digest"].removeprefix("sha1:")
                     rows.append((_page(headers["warc-record-id"]), len(payload) if response else int(said), digest,
                                  headers["warc-type"], None if response else _page(headers["warc-refers-to"])))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), found, strict=True)],
-                    ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
+                if rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), found, strict=True)],
+                        ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
     found = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-    return archives.join(index, "archive").select("places", "content").mapInArrow(
+    archives = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(target)
+                .where(F.col("path").contains("/part=archives/")).select("content"))
+    return archives.mapInArrow(
         parse, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

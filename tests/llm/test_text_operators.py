@@ -162,7 +162,7 @@ def test_archives_round_trip(spark, scratch):
     archives.write_archives(archives.plan_records(pages, 1), f"{scratch}/whole")
     index = archives.normalise_archives(spark, f"{scratch}/whole", f"{scratch}/members").orderBy("start").collect()
     import glob
-    data = open(glob.glob(f"{scratch}/members/archives/archive=*/part-*")[0], "rb").read()
+    data = open(glob.glob(f"{scratch}/members/part=archives/archive=*/part-*")[0], "rb").read()
     assert len(index) == 5 and len(data) == index[-1].start + index[-1].length
     assert all(gzip.decompress(data[r.start:r.start + r.length]).startswith(b"WARC/1.1") for r in index)
 
