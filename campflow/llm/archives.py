@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campflow.llm.shared import map_batches, read_table
+from campflow.llm.shared import read_table
 from campflow.session import new_run_dir
 
 PAGES_PER_ARCHIVE = 5000
@@ -32,19 +32,21 @@ def sha1_base32(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _base32(sha1: F.Column) -> F.Column:
+    """A hexadecimal SHA-1 in base 32: ten digits are eight of the other."""
+    parts = [F.lpad(F.conv(F.substring(sha1, at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31)]
+    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+
 def plan_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """Payload size and digest of each page, and the page that a repeated payload refers to.
 
     Of equal payloads of at least ``least_bytes``, the page with the largest id holds
     the content and the others refer to it.  Null html is an empty payload.
     """
-    def digest(b: dict[str, list]) -> dict[str, object]:
-        payloads = [(html or "").encode("utf-8", "replace") for html in b["html"]]
-        return {"page_id": b["page_id"], "url": b["url"], "html": b["html"],
-                "payload_bytes": list(map(len, payloads)), "payload_digest": list(map(sha1_base32, payloads))}
-
-    pages = map_batches(pages.select(F.col("page_id").cast("long"), "url", "html"), digest,
-                        "page_id long, url string, html string, payload_bytes long, payload_digest string")
+    html = F.coalesce("html", F.lit(""))
+    pages = pages.select(F.col("page_id").cast("long"), "url", "html", F.octet_length(html).cast("long").alias("payload_bytes"),
+                         _base32(F.sha1(html)).alias("payload_digest"))
     first = pages.groupBy("payload_digest").agg(F.max("page_id").alias("holder"))
     refers_to = F.when((F.col("payload_bytes") >= least_bytes) & (F.col("page_id") < F.col("holder")), F.col("holder"))
     return pages.join(first, "payload_digest").select(
