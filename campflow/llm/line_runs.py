@@ -13,7 +13,7 @@ a run has a word, the number of doubling rounds depends on that number alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campflow.llm.shared import let, read_table, stage
@@ -25,24 +25,21 @@ PLACE = ["doc_id", "text_key", "at"]
 def _sequences(documents: DataFrame, min_words: int) -> DataFrame:
     """One row per line with a word: its id, place, number in the text, and the lengths of the
     shortest runs of ``min_words`` words that start (``ahead``) and end (``back``) there, if any."""
-    lines = F.expr("""filter(transform(split(text, '\\n'), (line, i) -> struct(
-        i as number, xxhash64(line) as a, xxhash64(1, line) as b,
-        size(filter(split(line, '[\\\\x20\\\\x09-\\\\x0D]+'), w -> w != '')) as words)), l -> l.words > 0)""")
-
-    def run_length(part: F.Column) -> F.Column:
-        return F.aggregate(part, F.struct(F.lit(0).alias("n"), F.lit(0).alias("words")), lambda run, line: F.when(
-            run["words"] >= min_words, run).otherwise(F.struct((run["n"] + 1).alias("n"), (run["words"] + line["words"]).alias("words"))),
-            lambda run: F.when(run["words"] >= min_words, run["n"]))
-
-    def place(held: F.Column) -> F.Column:
-        return F.transform(held, lambda line, i: F.struct(
-            i.alias("at"), line["number"].alias("number"), line["a"].alias("a"), line["b"].alias("b"),
-            run_length(F.slice(held, i + 1, F.lit(min_words))).alias("ahead"),
-            run_length(F.reverse(F.slice(held, F.greatest(i + 2 - min_words, F.lit(1)), F.least(i + 1, F.lit(min_words))))).alias("back")))
-
-    return (documents.where("text is not null")
-            .select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), F.explode(let(lines, place)).alias("line"))
-            .select("doc_id", "text_key", "line.*"))
+    line = F.col("line")
+    lines = (documents.where("text is not null")
+             .select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
+             .select("doc_id", "text_key", "number", F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"),
+                     F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")).alias("words")).where("words > 0"))
+    text = Window.partitionBy("doc_id", "text_key")
+    lines = (lines.repartition("doc_id", "text_key").dropDuplicates(["doc_id", "text_key", "number"])
+             .withColumn("at", F.row_number().over(text.orderBy("number")) - 1)
+             .withColumn("end", F.sum("words").over(text.orderBy("number"))).withColumn("begin", F.col("end") - F.col("words")))
+    # Words before a line only grow, so the lines that begin within the next min_words words are the run.
+    ahead = text.orderBy("begin").rangeBetween(0, min_words - 1)
+    back = text.orderBy("end").rangeBetween(1 - min_words, 0)
+    return lines.select(*PLACE, "number", "a", "b", *[
+        F.when(F.sum("words").over(run) >= min_words, F.count("*").over(run)).cast("int").alias(name)
+        for name, run in (("ahead", ahead), ("back", back))])
 
 
 def _name(runs: DataFrame, by: list[str]) -> DataFrame:
@@ -57,7 +54,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     They lie in a run of whole lines with ``min_words`` words or more that occurs
     earlier, by document id and place.  Lines without a word are skipped.
     """
-    lines = _sequences(documents, min_words).dropDuplicates(PLACE)
+    lines = _sequences(documents, min_words)
     lines = stage(_name(lines, ["a", "b"]).drop("a", "b"), "lines")
     runs = lines.select(*PLACE, F.explode(F.filter(F.array_distinct(F.array(
         F.struct(F.col("at").alias("start"), F.col("ahead").alias("n")),
