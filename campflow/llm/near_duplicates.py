@@ -138,6 +138,39 @@ def linked_forest(left: list[np.ndarray], right: list[np.ndarray] | None, percen
     return forest
 
 
+def _deal(members: DataFrame, member: str) -> DataFrame:
+    """Groups of about ``GROUP_SIZE`` members that share a ``lead``: ``member, group``."""
+    sizes = members.groupBy("lead").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("groups"))
+    cut = F.pmod(F.xxhash64(member, F.lit(1)), F.col("groups"))
+    return members.join(sizes, "lead").select(member, F.xxhash64("lead", cut).alias("group"))
+
+
+def _link_within_groups(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Link documents (``first``) that share a ``token`` within groups of them.
+
+    Returns ``first, root`` for those linked to a smaller id: the smallest that links in the group reach.
+    """
+    def link(table: pa.Table) -> pa.Table:
+        ids = table["doc_id"].to_numpy()
+        order = np.argsort(ids, kind="stable")
+        root = {int(i): int(i) for i in ids}
+
+        def find(x: int) -> int:
+            while root[x] != x:
+                root[x] = x = root[root[x]]
+            return x
+
+        texts = table["text"].take(pa.array(order)).to_pylist()
+        for a, b in linked_forest(shingle_sets(texts, width), None, percent):
+            x, y = sorted((find(int(ids[order[a]])), find(int(ids[order[b]]))))
+            root[y] = x
+        moved = [(i, find(i)) for i in root if find(i) != i]
+        return pa.table({"first": pa.array([i for i, _ in moved], pa.int64()), "root": pa.array([r for _, r in moved], pa.int64())})
+
+    groups = _deal(members.withColumnRenamed("token", "lead"), "first").withColumnRenamed("first", "doc_id")
+    return groups.join(texts, "doc_id").groupBy("group").applyInArrow(link, "first long, root long")
+
+
 def similar_components(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -172,17 +205,34 @@ def similar_components(documents: DataFrame, width: int = 5, percent: int = 80)
     # found among those that hold that token, so that a family of near copies shares a few groups.
     home = stage(held.groupBy("set").agg(F.max(F.struct("n", "token")).alias("home")), "homes")
     lead = held.join(home, "set").groupBy("token").agg(F.max("home").alias("lead"))
-    home = home.join(lead, F.col("home.token") == F.col("token")).select("set", F.col("lead.token").alias("lead"))
-    sizes = home.groupBy("lead").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("groups"))
-    cut = F.pmod(F.xxhash64("set", F.lit(1)), F.col("groups"))
-    home = stage(home.join(sizes, "lead").select("set", F.xxhash64("lead", cut).alias("group")), "groups")
-    # A group opens for the documents that hold one of its tokens, in its own group one that others hold too.
-    held = held.join(home, "set").select("set", "token", "group")
-    matrix = held.groupBy("token", "group").agg(F.count("*").alias("n"))
-    opened = (held.join(matrix.withColumnRenamed("group", "other"), "token").where("group <> other or n > 1")
-              .select("set", "group", F.least("group", "other").alias("left"), F.greatest("group", "other").alias("right")).distinct())
-    opened = (opened.join(first.select("first", F.xxhash64("same").alias("set")), "set")
-              .select(F.col("first").alias("doc_id"), "group", "left", "right").join(texts, "doc_id"))
+    home = (home.join(lead, F.col("home.token") == F.col("token"))
+            .join(first.select("first", F.xxhash64("same").alias("set")), "set").select("set", "first", "lead.token"))
+    home = stage(home, "leads")
+
+    # Members of a home are linked within groups, then the groups' results among themselves.
+    # What is known to be linked needs no further comparison, however many copies there are.
+    near = stage(_link_within_groups(home.select("first", "token"), texts, width, percent), "near")
+    roots = home.join(near, "first", "left").select("token", F.coalesce("root", "first").alias("first")).distinct()
+    over = stage(_link_within_groups(roots, texts, width, percent).select(F.col("first").alias("root"), F.col("root").alias("top")), "near")
+    home = (home.join(near, "first", "left").withColumn("root", F.coalesce("root", "first")).join(over, "root", "left")
+            .select("set", "first", F.col("token").alias("lead"), F.coalesce("top", "root").alias("label")))
+    home = stage(home, "labels")
+
+    # Tokens whose holders are all linked already have nothing left to show.
+    held = held.select("set", "token").join(home, "set")
+    unlinked = held.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("token")
+    held = stage(held.join(unlinked, "token"), "tokens")
+    # Large linked families have groups of their own; the rest is grouped by home.
+    rest = held.select("set", "lead", "label").distinct()
+    large = rest.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") >= GROUP_SIZE).select("label", F.lit(True).alias("large"))
+    rest = rest.join(large, "label", "left").select("set", F.when(F.col("large"), F.xxhash64("label")).otherwise(F.col("lead")).alias("lead"))
+    rest = _deal(rest, "set")
+    held = stage(held.drop("lead").join(rest, "set"), "groups")
+    # A group opens for the documents that share a token with a member to which they aren't linked yet.
+    matrix = held.groupBy("token", F.col("group").alias("other")).agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    opened = (held.join(matrix, (held["token"] == matrix["token"]) & ((F.col("low") != F.col("label")) | (F.col("high") != F.col("label"))))
+              .select("first", "group", F.least("group", "other").alias("left"), F.greatest("group", "other").alias("right")).distinct())
+    opened = opened.withColumnRenamed("first", "doc_id").join(texts, "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
@@ -195,7 +245,8 @@ def similar_components(documents: DataFrame, width: int = 5, percent: int = 80)
         return pa.table({"src": pa.array(ends[:, 0], pa.int64()), "dst": pa.array(ends[:, 1], pa.int64())})
 
     links = opened.groupBy("left", "right").applyInArrow(compare, "src long, dst long")
-    links = stage(links, "links")
+    known = home.where("first <> label").select(F.col("first").alias("src"), F.col("label").alias("dst"))
+    links = stage(links.unionByName(known), "links")
     linked = links.select(F.explode(F.array("src", "dst")).alias("first")).distinct()
     components = connected_components(linked, links, "first")
     of_set = first.join(components, "first", "left").select("same", F.coalesce("component", "first").alias("component_id"))
