@@ -227,12 +227,15 @@ def similar_components(documents: DataFrame, width: int = 5, percent: int = 80)
     large = rest.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") >= GROUP_SIZE).select("label", F.lit(True).alias("large"))
     rest = rest.join(large, "label", "left").select("set", F.when(F.col("large"), F.xxhash64("label")).otherwise(F.col("lead")).alias("lead"))
     rest = _deal(rest, "set")
-    held = stage(held.drop("lead").join(rest, "set"), "groups")
-    # A group opens for the documents that share a token with a member to which they aren't linked yet.
-    matrix = held.groupBy("token", F.col("group").alias("other")).agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    opened = (held.join(matrix, (held["token"] == matrix["token"]) & ((F.col("low") != F.col("label")) | (F.col("high") != F.col("label"))))
-              .select("first", "group", F.least("group", "other").alias("left"), F.greatest("group", "other").alias("right")).distinct())
-    opened = opened.withColumnRenamed("first", "doc_id").join(texts, "doc_id")
+    rest = stage(rest.join(home.select("set", "first"), "set"), "groups")
+    # The matrix holds each group's tokens.  Two groups open if they share one whose holders aren't all linked yet.
+    matrix = stage(held.join(rest.select("set", "group"), "set").groupBy("token", "group")
+                   .agg(F.min("label").alias("low"), F.max("label").alias("high")), "matrix")
+    other = matrix.select("token", *[F.col(c).alias(f"other_{c}") for c in ("group", "low", "high")])
+    pairs = (matrix.join(other, "token").where("group <= other_group and least(low, other_low) < greatest(high, other_high)")
+             .select(F.col("group").alias("left"), F.col("other_group").alias("right")).distinct())
+    opened = (pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("group"))
+              .join(rest.select("group", F.col("first").alias("doc_id")), "group").join(texts, "doc_id"))
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
