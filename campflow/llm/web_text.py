@@ -1,15 +1,17 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template.  Each page's tree of blocks is aligned with those
-of two other pages of its host by simple tree matching: blocks that read the same in
-both are template, and the others are slots.  The element that holds most of the
-slots' text is the article, and its blocks are the page's text.
+Pages of one host share a template: text blocks that most of the host's pages hold at the
+same place.  They are found by counts over all pages of the host, in which near copies of
+one page count once, so an article isn't taken for template because it was published often.
+All other blocks are slots.  The element that holds most of the slots' text is the
+article, and its blocks are the page's text.
 """
 
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +19,10 @@ from pyspark.sql import functions as F
 
 from campflow.llm.shared import map_batches, read_table, stage
 
-REFERENCES = 2
-MAX_REFERENCE_CHARS = 200_000
+# A template block is on this share of a host's different pages, and on one more.
+TEMPLATE_SHARE = 0.5
+# Pages are near copies if less than this share of their text differs.
+OWN_SHARE = 0.2
 
 # Elements that start a new line of text when shown.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt
@@ -111,46 +115,18 @@ def parse_page(html: str | None) -> Block:
     return builder.root
 
 
-def match_trees(a: Block, b: Block, constant: set[int]) -> int:
-    """Simple tree matching: size of the largest top-down match that keeps the order of siblings.
+def text_blocks(block: Block, path: str = "") -> Iterator[tuple[Block, str]]:
+    """Text blocks that can belong to an article, each with its place: the tags around it."""
+    for item in block.items:
+        if item.tag == "#text":
+            yield item, path
+        elif not item.aside:
+            yield from text_blocks(item, f"{path}/{item.tag}")
 
-    Equal text counts once more.  The text blocks of ``a`` that match equal text join ``constant`` by identity.
-    """
-    left, right = ([i for i in x.items if not i.aside] for x in (a, b))
-    head = 0
-    while head < min(len(left), len(right)) and left[head].tag == right[head].tag == "#text" and left[head].items == right[head].items:
-        constant.add(id(left[head]))
-        head += 1
-    left, right = left[head:], right[head:]
-    found: dict[tuple[int, int], tuple[int, set[int]]] = {}
-    rows = [[0] * (len(right) + 1)]
-    for i, x in enumerate(left):
-        before, row = rows[-1], [0]
-        for j, y in enumerate(right):
-            best = max(before[j + 1], row[j])
-            if x.tag == y.tag:
-                if x.tag == "#text":
-                    size = 2 if x.items == y.items else 1
-                else:
-                    inside: set[int] = set()
-                    size = match_trees(x, y, inside)
-                    found[i, j] = size, inside
-                best = max(best, before[j] + size)
-            row.append(best)
-        rows.append(row)
-    i, j = len(left), len(right)
-    while i and j:
-        if rows[i][j] == rows[i - 1][j]:
-            i -= 1
-        elif rows[i][j] == rows[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            if (i, j) in found:
-                constant |= found[i, j][1]
-            elif left[i].items == right[j].items:
-                constant.add(id(left[i]))
-    return 1 + 2 * head + rows[-1][-1]
+
+def block_key(host: str, path: str, text: str) -> int:
+    """A 64-bit key of a text at a place in the pages of a host."""
+    return int.from_bytes(blake2b(f"{host} {path} {text}".encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
 
 
 def _slot_text(block: Block, constant: set[int], sizes: dict[int, int]) -> int:
@@ -168,24 +144,16 @@ def _lines(block: Block, dropped: set[int]) -> list[str]:
     return [line for item in block.items if not item.aside for line in _lines(item, dropped)]
 
 
-def main_text(page: Block, references: list[Block]) -> str:
-    """Lines of the article: the element that holds most of the text that varies between pages.
+def main_text(page: Block, host: str = "", template: dict[int, float] | None = None) -> str:
+    """Lines of the article: the element that holds most of the text outside the host's template.
 
-    Every line inside an article element counts, also one that other pages share.
-    Without such an element, template lines are left out.  A page that equals its
-    references has no slot, so all of its text counts as varying.
+    ``template`` tells how many different pages hold a block.  Its lines are left out, but
+    every line inside an article element stays.
     """
-    constant: set[int] | None = None
-    for reference in references:
-        same: set[int] = set()
-        match_trees(page, reference, same)
-        constant = same if constant is None else constant & same
-        if not constant:
-            break
-    constant, sizes = constant or set(), {}
-    if not _slot_text(page, constant, sizes):
-        constant = set()
-        _slot_text(page, constant, sizes)
+    held = {id(b): template.get(block_key(host, path, b.items[0]), 0) for b, path in text_blocks(page)} if template else {}
+    constant = {b for b, n in held.items() if n}
+    sizes: dict[int, int] = {}
+    _slot_text(page, constant, sizes)
     article = page
     while article.tag not in ARTICLE_TAGS:
         inner = [i for i in article.items if not i.aside and i.tag != "#text"]
@@ -193,43 +161,68 @@ def main_text(page: Block, references: list[Block]) -> str:
         if largest is None or largest.tag not in ARTICLE_TAGS and (
                 sizes[id(largest)] < 0.8 * sizes[id(article)] or any(i.tag in HEADINGS for i in inner)
                 or all(i.tag == "#text" for i in largest.items)):
-            return "\n".join(_lines(article, constant))
+            break
         article = largest
-    return "\n".join(_lines(article, set()))
+    if article.tag in ARTICLE_TAGS:
+        constant = set()
+    return "\n".join(_lines(article, constant))
 
 
-@lru_cache(maxsize=64)
-def _reference(html: str) -> Block:
-    return parse_page(html)
+def host_templates(rows: DataFrame) -> DataFrame:
+    """Template blocks of each host: ``host, template``, from ``host, html`` of all pages.
 
+    ``template`` maps a block's key to the number of different pages that hold it.
 
-def extract_main_text(pages: DataFrame, references: int = REFERENCES) -> DataFrame:
+    A page weighs one over the number of pages that hold the rarest ``OWN_SHARE`` of its text.
+    A page with an article of its own thus weighs 1, and so do all near copies of a page together.
+    """
+    def read(b: dict[str, list]) -> dict[str, object]:
+        found = [{block_key(host, path, leaf.items[0]): len(leaf.items[0]) for leaf, path in text_blocks(parse_page(html))}
+                 for host, html in zip(b["host"], b["html"], strict=True)]
+        return {"page": b["page"], "host": b["host"], "chars": [sum(f.values()) for f in found],
+                "blocks": [[{"key": k, "size": n} for k, n in f.items()] for f in found]}
+
+    pages = stage(map_batches(rows.select(F.monotonically_increasing_id().alias("page"), "host", "html"), read,
+                              "page long, host string, chars long, blocks array<struct<key: long, size: long>>")
+                  .where("chars > 0"), "blocks")
+    blocks = pages.select("page", "host", "chars", F.inline("blocks"))
+    repeated = stage(blocks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeated")
+    # Rarest blocks first; text that no other page holds comes before them.
+    held = blocks.join(repeated, "key").groupBy("page").agg(
+        F.first("host").alias("host"), F.first("chars").alias("chars"), F.sort_array(F.collect_list(F.struct("n", "size", "key"))).alias("blocks"))
+    own = F.col("chars") - F.aggregate("blocks", F.lit(0).cast("long"), lambda total, b: total + b["size"])
+    start = F.struct(own.alias("seen"), F.lit(1).cast("long").alias("n"))
+    holders = F.aggregate("blocks", start, lambda at, b: F.when(at["seen"] >= OWN_SHARE * F.col("chars"), at).otherwise(
+        F.struct((at["seen"] + b["size"]).alias("seen"), b["n"].alias("n"))))["n"]
+    weighed = stage(held.select("host", (1 / holders).alias("weight"), F.col("blocks.key").alias("keys")), "weights")
+    hosts = (pages.groupBy("host").agg(F.count("*").alias("pages"))
+             .join(weighed.groupBy("host").agg(F.sum(1 - F.col("weight")).alias("copies")), "host"))
+    weights = weighed.select("host", "weight", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.sum("weight").alias("weight"))
+    least = TEMPLATE_SHARE * (F.col("pages") - F.col("copies")) + 1
+    # Rounded, as sums of fractions depend on their order.
+    return (weights.withColumn("weight", F.round("weight", 6)).where("weight >= 2").join(hosts, "host")
+            .where(F.col("weight") >= F.round(least, 6)).groupBy("host")
+            .agg(F.map_from_entries(F.collect_list(F.struct("key", "weight"))).alias("template")))
+
+
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page: ``page_id, url, text, n_chars``.
 
-    A host's reference pages have different html and at most ``MAX_REFERENCE_CHARS``
-    characters; they are the ones with the smallest hashes, one per hash class, so a host of any size
-    keeps ``references`` at most.  Null html counts as empty and gives an empty text;
-    pages without a host are treated as one host's.
+    Null html counts as empty and gives an empty text; pages without a host are treated as one host's.
 
-    The picked ids and the reference pages are written first, so Spark knows their sizes
-    and moves the pages only where the references of all hosts are too large to broadcast.
+    A host's template has few blocks, as each is on many of its pages.  The templates are written first,
+    so Spark knows their size and moves the pages only where those of all hosts are too large to broadcast.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    mark = F.xxhash64("html")
-    usable = rows.where(F.length("html").between(1, MAX_REFERENCE_CHARS)).select(
-        "host", F.pmod(mark, F.lit(references)).alias("class"), mark.alias("mark"), "page_id")
-    picked = usable.groupBy("host", "class").agg(F.min(F.struct("mark", "page_id")).alias("page")).select("page.page_id", "host")
-    samples = (rows.join(stage(picked, "picked"), ["page_id", "host"]).where(F.length("html").between(1, MAX_REFERENCE_CHARS))
-               .groupBy("host").agg(F.slice(F.sort_array(F.collect_set("html")), 1, references).alias("samples")))
 
     def extract(b: dict[str, list]) -> dict[str, object]:
-        texts = [main_text(parse_page(html), [_reference(s) for s in samples or () if s != html])
-                 for html, samples in zip(b["html"], b["samples"], strict=True)]
+        texts = [main_text(parse_page(html), host, dict(template or ()))
+                 for html, host, template in zip(b["html"], b["host"], b["template"], strict=True)]
         return {"page_id": b["page_id"], "url": b["url"], "text": texts, "n_chars": list(map(len, texts))}
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return map_batches(rows.join(stage(samples, "references"), "host", "left").select("page_id", "url", "html", "samples"), extract,
+    return map_batches(rows.join(stage(host_templates(rows), "templates"), "host", "left"), extract,
                        f"page_id {kind}, url string, text string, n_chars long")
 
 

@@ -4,6 +4,7 @@ import gzip
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -152,6 +153,25 @@ def test_page_text_leaves_out_the_template(spark):
     assert found[1] == "Title wordword\nBody & wordword text\nMore wordword" and found[9] == found[10] == ""
 
 
+def test_near_copies_of_an_article_are_not_template(spark):
+    # Made up for the test: one article with two dates, alone on a host and among other articles.
+    article = "<p>{}</p>" * 3
+    same = article.format("A first paragraph that stays. " * 3, "A second one. " * 5, "And a third one. " * 4)
+    page = "<body><div><p>Welcome to this site</p><h2>{}</h2>{}</div></body>"
+    copies = [page.format(f"{i} May", same) for i in range(6)]
+    others = [page.format(f"Title {c}", article.format(c * 50, c * 60, c * 70)) for c in "abcd"]
+    long = [page.format(f"Title {c}", article.format(c * 90_000, c * 80_000, c * 70_000)) for c in "ab"]
+    made_up = [(f"http://{host}/{i}", html) for host, pages in (("few", copies[:2]), ("copies", copies), ("mixed", copies + others), ("long", long))
+               for i, html in enumerate(pages)]
+    found = {r.page_id: r.text for r in web_text.extract_main_text(
+        spark.createDataFrame([(url, url, html) for url, html in made_up], "page_id string, url string, html string")).collect()}
+    assert len(found) == len(made_up)
+    for url, html in made_up:
+        kept = [line for line in re.sub("<[^>]*>", "\n", html).split("\n") if line.strip()]
+        assert all(line.strip() in found[url] for line in kept[1:])
+        assert ("Welcome" in found[url]) == (url.split("/")[2] in ("few", "copies"))
+
+
 def test_archives_round_trip(spark, scratch):
     made_up = [(1, "http://a/", "x"), (2, None, "x"), (3, "http://b/", "é\r\n\r\nWARC/1.1\n"), (4, "u", None), (5, "u", "")]
     pages = spark.createDataFrame(made_up, "page_id long, url string, html string").coalesce(1)
