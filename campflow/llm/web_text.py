@@ -21,6 +21,8 @@ from campflow.llm.shared import map_batches, read_table, stage
 
 # A template block is on this share of a host's different pages, and on one more.
 TEMPLATE_SHARE = 0.5
+# Inside an article element, it is on so many different pages at least: articles of a small host can share a paragraph by chance.
+ARTICLE_PAGES = 4
 # Pages are near copies if less than this share of their text differs.
 OWN_SHARE = 0.2
 
@@ -147,8 +149,8 @@ def _lines(block: Block, dropped: set[int]) -> list[str]:
 def main_text(page: Block, host: str = "", template: dict[int, float] | None = None) -> str:
     """Lines of the article: the element that holds most of the text outside the host's template.
 
-    ``template`` tells how many different pages hold a block.  Its lines are left out, but
-    every line inside an article element stays.
+    ``template`` tells how many different pages hold a block.  Its lines are left out; inside an
+    article element, only those that ``ARTICLE_PAGES`` pages hold.
     """
     held = {id(b): template.get(block_key(host, path, b.items[0]), 0) for b, path in text_blocks(page)} if template else {}
     constant = {b for b, n in held.items() if n}
@@ -164,7 +166,7 @@ def main_text(page: Block, host: str = "", template: dict[int, float] | None = N
             break
         article = largest
     if article.tag in ARTICLE_TAGS:
-        constant = set()
+        constant = {b for b, n in held.items() if n >= ARTICLE_PAGES}
     return "\n".join(_lines(article, constant))
 
 

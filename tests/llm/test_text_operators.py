@@ -172,6 +172,16 @@ def test_near_copies_of_an_article_are_not_template(spark):
         assert ("Welcome" in found[url]) == (url.split("/")[2] in ("few", "copies"))
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_template_inside_an_article_element_is_left_out(spark, tag):
+    # Made up for the test: a notice and links on all pages, and a paragraph that two of five articles share.
+    page = "<body><{0}><p>Terms apply</p><ul><li>Top</li><li>News</li></ul><h1>Title {1}</h1><p>{2}</p><p>{3}</p></{0}></body>"
+    made_up = [(i, f"http://h/{i}", page.format(tag, i, f"text {i} " * 20, "Shared words" if i < 2 else f"end {i}")) for i in range(5)]
+    found = {r.page_id: r.text for r in web_text.extract_main_text(
+        spark.createDataFrame(made_up, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\n{(f'text {i} ' * 20).strip()}\n" + ("Shared words" if i < 2 else f"end {i}") for i in range(5)}
+
+
 def test_archives_round_trip(spark, scratch):
     made_up = [(1, "http://a/", "x"), (2, None, "x"), (3, "http://b/", "é\r\n\r\nWARC/1.1\n"), (4, "u", None), (5, "u", "")]
     pages = spark.createDataFrame(made_up, "page_id long, url string, html string").coalesce(1)
