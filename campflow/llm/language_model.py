@@ -20,14 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campflow.llm.shared import id_fold, read_table, stage, with_range
+from campflow.llm.shared import id_fold, map_batches, read_table, stage, with_range
 from campflow.llm.words import mix, word_hashes
 
 FOLDS = 7
 HELD_OUT_FOLD = 2
 BUCKETS = 16
-# Every so manieth block gives the counts that the mixture weights are learned from.
-WEIGHT_BLOCKS = 8
 FLUSH_CHARS = 1 << 22
 END = np.uint64(0x2545F4914F6CDD1D)
 
@@ -121,6 +119,24 @@ def _unpack(data: bytes, ascending: bool = True) -> np.ndarray:
     return np.cumsum(numbers, dtype=np.uint64) if ascending else numbers
 
 
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """Bytes of a text's counts, plane by plane, without the upper planes that are zero."""
+    width = max(1, -(-int(counts.max()).bit_length() // 8))
+    return counts.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpack_counts(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(-1, size)
+    numbers = np.zeros((size, 8), np.uint8)
+    numbers[:, :len(planes)] = planes.T
+    return numbers.view(np.int64).ravel()
+
+
+def _before(counts: np.ndarray) -> np.ndarray:
+    """Counts of the token before each token of whole texts: a text's first token follows an end, and the last token is one."""
+    return np.roll(counts, 1)
+
+
 class BlockCounts:
     """Counts over all learned texts of what a block's texts hold."""
 
@@ -128,20 +144,18 @@ class BlockCounts:
         learn = docs["learn"].to_numpy()
         self.tokens, self.before, self.sizes = _tokens(docs["text"].to_pylist())
         self.learned = np.repeat(learn, self.sizes)
-        words, counts = self._known(0, self.tokens, totals)
-        self.of_word, self.of_before = (counts[np.searchsorted(words, keys)] for keys in (self.tokens, self.before))
-        del words, counts
+        self.of_word = self._known(0, self.tokens, totals)
         self.pairs = _pair(self.before, self.tokens)
-        pairs, counts = self._known(1, self.pairs, totals)
-        self.of_pair = counts[np.searchsorted(pairs, self.pairs)]
+        self.of_pair = self._known(1, self.pairs, totals)
 
-    def _known(self, order: int, keys: np.ndarray, totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The block's own counts, corrected by the totals it got."""
-        distinct, counts = _count(keys, self.learned)
+    def _known(self, order: int, keys: np.ndarray, totals: pa.Table) -> np.ndarray:
+        """Each key's count in the block, corrected by the totals it got."""
+        distinct, place = np.unique(keys, return_inverse=True)
+        counts = np.bincount(place, self.learned, len(distinct)).astype(np.int64)
         for of, told, total in zip(*(totals[c] for c in ("order", "keys", "totals")), strict=True):
             if of.as_py() == order:
                 counts[np.searchsorted(distinct, _unpack(told.as_py()))] = _unpack(total.as_py(), False).astype(np.int64)
-        return distinct, counts
+        return counts[place]
 
     def own(self, keys: np.ndarray) -> np.ndarray:
         """How often each token's key occurs in its own text."""
@@ -198,43 +212,48 @@ def score_texts(documents: DataFrame) -> DataFrame:
     n_distinct, n_counted = n_distinct or 0, n_counted or 0
     totals = totals.where("block >= 0").select("block", "order", "keys", "totals")
 
-    def held_out_cells(left: pa.Table, right: pa.Table) -> pa.Table:
-        names = ["bucket", "pair", "word", "n"]
+    counted = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("of_word", pa.binary()), ("of_pair", pa.binary()),
+                         ("bucket", pa.int64()), ("pair", pa.int64()), ("word", pa.int64()), ("n", pa.int64())])
+
+    def count(left: pa.Table, right: pa.Table) -> pa.Table:
+        """A row of counts for each text, then the block's held-out cells."""
         if not left.num_rows:
-            return pa.table({n: pa.array([], pa.int64()) for n in names})
+            return counted.empty_table()
         c = BlockCounts(left, right)
-        rows = c.learned
-        of_before = c.of_before - c.own(c.before)
-        shares = _shares(c.of_word - c.own(c.tokens), of_before, c.of_pair - c.own(c.pairs), n_counted, n_distinct)[rows]
+        ends = np.cumsum(c.sizes)[:-1]
+        texts = pa.table({"doc_id": left["doc_id"], "held_out": np.logical_not(left["learn"].to_numpy()), "n_tokens": c.sizes.astype(np.int64),
+                          "of_word": pa.array(map(_pack_counts, np.split(c.of_word, ends)), pa.binary()),
+                          "of_pair": pa.array(map(_pack_counts, np.split(c.of_pair, ends)), pa.binary())})
+        rows, own = c.learned, c.own(c.tokens)
+        of_before = _before(c.of_word - own)
+        shares = _shares(c.of_word - own, of_before, c.of_pair - c.own(c.pairs), n_counted, n_distinct)[rows]
         cell = _bucket(of_before[rows])
         for i in range(2):
             cell = cell * 100 + np.rint(-8 * np.log10(np.maximum(shares[:, i], 1e-12))).astype(int)
         cell, n = np.unique(cell, return_counts=True)
-        cells = [cell // 10_000, -(cell // 100 % 100), -(cell % 100), n]
-        return pa.table({k: pa.array(v, pa.int64()) for k, v in zip(names, cells, strict=True)})
+        cells = pa.table({"bucket": cell // 10_000, "pair": -(cell // 100 % 100), "word": -(cell % 100), "n": n})
+        return pa.concat_tables([texts, cells], promote_options="default").select(counted.names).cast(counted)
 
-    some = F.col("block") % WEIGHT_BLOCKS == 0
-    cells = (docs.where(some).groupBy("block").cogroup(totals.where(some).groupBy("block"))
-             .applyInArrow(held_out_cells, "bucket long, pair long, word long, n long")
-             .groupBy("bucket", "pair", "word").agg(F.sum("n")).collect())
+    # Written once, so that scoring needs neither the texts nor the totals again.
+    counts = stage(docs.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+        count, "doc_id long, held_out boolean, n_tokens long, of_word binary, of_pair binary, bucket long, pair long, word long, n long"), "text-counts")
+    cells = counts.where("bucket is not null").groupBy("bucket", "pair", "word").agg(F.sum("n")).collect()
     weights = learn_weights([tuple(c) for c in cells], n_distinct)
 
-    def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not left.num_rows:
-            return pa.table({f.name: pa.array([], f.type) for f in result})
-        c = BlockCounts(left, right)
-        first = np.concatenate([[0], np.cumsum(c.sizes)[:-1]])
-        mixed = (weights[_bucket(c.of_before)] * _shares(c.of_word, c.of_before, c.of_pair, n_counted, n_distinct)).sum(1)
-        base = (c.of_word + 1) / (n_counted + n_distinct + 1)
-        columns = [left["doc_id"].combine_chunks(), np.logical_not(left["learn"].to_numpy()), c.sizes,
-                   np.add.reduceat((c.of_word > 0).astype(np.int64), first), np.full(len(first), n_counted),
-                   np.add.reduceat(np.log10(base), first), np.add.reduceat(np.log10(mixed), first)]
-        return pa.table([pa.array(v, f.type) for v, f in zip(columns, result, strict=True)], schema=result)
-
-    result = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                        ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    return docs.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    def score(b: dict[str, list]) -> dict[str, object]:
+        known, base_score, scores = [], [], []
+        for size, words, pairs in zip(b["n_tokens"], b["of_word"], b["of_pair"], strict=True):
+            of_word, of_pair = _unpack_counts(words, size), _unpack_counts(pairs, size)
+            of_before = _before(of_word)
+            mixed = (weights[_bucket(of_before)] * _shares(of_word, of_before, of_pair, n_counted, n_distinct)).sum(1)
+            known.append(int((of_word > 0).sum()))
+            base_score.append(float(np.log10((of_word + 1) / (n_counted + n_distinct + 1)).sum()))
+            scores.append(float(np.log10(mixed).sum()))
+        return {"doc_id": b["doc_id"], "held_out": b["held_out"], "n_tokens": b["n_tokens"], "n_known": known,
+                "train_tokens": [n_counted] * len(known), "base_score": base_score, "score": scores}
+
+    return map_batches(counts.where("bucket is null").select("doc_id", "held_out", "n_tokens", "of_word", "of_pair"), score,
+                       "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

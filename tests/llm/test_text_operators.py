@@ -112,6 +112,26 @@ def test_base_score_counts_all_learned_words(docs, rows):
         assert r.score < 0
 
 
+def test_mixture_weights_are_learned_from_all_texts(docs, rows):
+    texts = [[*words(t), None] for i, t, *_ in rows]
+    learned = [t for (i, *_), t in zip(rows, texts) if zlib.crc32(str(i).encode()) % 7 != 2]
+    single, pairs = Counter(w for t in learned for w in t), Counter(p for t in learned for p in zip([None, *t], t))
+    n, v = single.total(), len(single)
+
+    def predictions(text, own=Counter(), own_pairs=Counter()):
+        for before, word in zip([None, *text], text):
+            seen = single[before] - own[before]
+            pair = (pairs[before, word] - own_pairs[before, word]) / seen if seen else 0
+            yield min(int(math.log2(seen + 1)), language_model.BUCKETS - 1), pair, (single[word] - own[word]) / n
+
+    cells = Counter((bucket, *(-round(-8 * math.log10(max(share, 1e-12))) for share in shares))
+                    for t in learned for bucket, *shares in predictions(t, Counter(t), Counter(zip([None, *t], t))))
+    weights = language_model.learn_weights([(*cell, times) for cell, times in cells.items()], v)
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
+    for (i, *_), text in zip(rows, texts):
+        assert found[i] == pytest.approx(sum(math.log10(weights[bucket] @ [*shares, 1 / (v + 1)]) for bucket, *shares in predictions(text)))
+
+
 def test_mix_meets_targets(docs, rows):
     found = mixing.mix_sources(docs).collect()
     assert len(found) == len(rows) and all(r.taken <= 2 * r.size for r in found)
