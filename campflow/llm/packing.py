@@ -189,4 +189,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(documents: DataFrame, folder: str, capacity: int = CAPACITY) -> DataFrame:
     """Cut and pack whole documents; see ``cut_pieces`` and ``pack_pieces``."""
-    return pack_pieces(stage(cut_pieces(documents, folder, capacity), "pieces"), capacity)
+    pieces = stage(cut_pieces(documents, folder, capacity), "pieces")
+    # In pandas, a null would turn all ids beside it into floats, which don't hold large ids.
+    filled = F.coalesce("doc_id", F.lit(0).cast(pieces.schema["doc_id"].dataType))
+    packed = pack_pieces(pieces.withColumns({"no_id": F.isnull("doc_id"), "doc_id": filled}), capacity)
+    return packed.withColumn("doc_id", F.when(~F.col("no_id"), F.col("doc_id"))).drop("no_id")

@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from campflow.llm import (archives, fingerprints, language_model, line_crf, line_runs, mixing, near_duplicates, packing,
                           quality, web_text)
 
@@ -164,6 +165,14 @@ def test_packing_holds_every_token_once(docs, rows):
     assert len(sequences) <= 1.1 * sum(r.length for r in found) / 100 + 1
 
 
+def test_packing_keeps_large_ids_beside_a_missing_one(spark):
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    docs = spark.createDataFrame([(None, "a b c"), ((1 << 60) + 1, "d e")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in packing.pack_documents(docs, folder).collect()} == {None, (1 << 60) + 1}
+
+
 def test_page_text_leaves_out_the_template(spark):
     page = ("<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class='sidebar'>Side</div><div><h1>Title {0}</h1>"
             "<p>Body &amp; {0}  text<p>More <b>{0}</b></div><p>Same on all pages</p><form>Search</form></body>")
@@ -202,6 +211,20 @@ def test_template_inside_an_article_element_is_left_out(spark, tag):
     assert found == {i: f"Title {i}\n{(f'text {i} ' * 20).strip()}\n" + ("Shared words" if i < 2 else f"end {i}") for i in range(5)}
 
 
+def test_documents_without_an_id_pass_all_steps(spark):
+    # Made up for the test: two documents without an id, a copy of one of them, and a copy of a document with an id.
+    texts = [" ".join(f"{c}{n}" for n in range(40)) for c in "abcd"]
+    made_up = [(1, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[3] + " end"), (None, texts[0] + " end")]
+    docs = spark.createDataFrame([(i, t, "s", len(t)) for i, t in made_up], "doc_id long, text string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text[:2]) for r in kept.collect()) == [(0, "c0"), (0, "d0"), (1, "a0"), (2, "b0")]
+    mixed = corpus_pipeline.mix_to_weights(spark, kept, "").collect()
+    assert {r.text[:2] for r in mixed} == {"a0", "b0", "c0", "d0"} and len(mixed) == 6
+    lines = spark.createDataFrame([(i, "\n".join([f"own {n}", *texts]), "s", 1) for n, i in enumerate((1, None, None))], docs.schema)
+    assert sorted((r.doc_id or 0, r.text.count("\n")) for r in corpus_pipeline.delete_repeated_passages(spark, lines, "").collect()) == [
+        (0, 0), (0, 0), (1, 4)]
+
+
 def test_archives_round_trip(spark, scratch):
     made_up = [(1, "http://a/", "x"), (2, None, "x"), (3, "http://b/", "é\r\n\r\nWARC/1.1\n"), (4, "u", None), (5, "u", "")]
     pages = spark.createDataFrame(made_up, "page_id long, url string, html string").coalesce(1)
