@@ -40,9 +40,29 @@ def _encoder(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
-def token_ids(text: str, folder: str) -> np.ndarray:
+@cache
+def _patient_encoder(folder: str):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def encode_text(text: str, folder: str) -> list[int]:
     """Ids of a text, as ``byte_bpe_50k.json`` gives them; the names of special tokens are ordinary text."""
-    return np.array(_encoder(folder)(text), np.uint32)
+    try:
+        return _encoder(folder)(text)
+    except BaseException as error:
+        # The faster library gives up on very long runs of blanks with an error of its own kind.
+        if type(error).__name__ != "PanicException":
+            raise
+        return _patient_encoder(folder)(text)
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """``encode_text`` as an array."""
+    return np.array(encode_text(text, folder), np.uint32)
 
 
 def cut_pieces(documents: DataFrame, folder: str, capacity: int = CAPACITY) -> DataFrame:
