@@ -199,7 +199,7 @@ def mine_hard_negatives(index: DataFrame, anchors: F.Column, positives: int = 5,
         rows = rest.orderBy("vec_id").limit(per_block).collect()
         ids = np.array([r.vec_id for r in rows], np.int64)
         labels = np.array([r.label for r in rows], np.int64)
-        vectors = np.array([r.vector for r in rows], np.int64).reshape(len(rows), -1)
+        vectors = np.array([r.vector for r in rows], np.int64)
         near = _best(index, (ids, labels, vectors, np.zeros(len(ids), np.int64)), True, positives, 0).collect() if rows else []
         place = np.searchsorted(ids, [r.anchor_id for r in near])
         scores = np.array([r.score for r in near], np.int64)

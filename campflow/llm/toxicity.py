@@ -137,13 +137,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, toxic_score: floa
     """Score every whole text: ``doc_id, held_out, score, predicted``.
 
     Null and empty texts get the score of a text without any known feature; equal texts get equal
-    scores; repeated rows are scored each; an empty table gives none.
+    scores; repeated rows are scored each, and rows without an id aren't held out; an empty table
+    gives none.
     """
     scored = map_batches(
         documents.select("doc_id", "text"),
         lambda b: {"doc_id": b["doc_id"], "score": toxic_scores(model, b["text"])},
         f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, score double")
-    return scored.select("doc_id", (id_fold("doc_id", HELD_OUT_FOLDS) == 0).alias("held_out"), "score",
+    return scored.select("doc_id", F.coalesce(id_fold("doc_id", HELD_OUT_FOLDS) == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= toxic_score).cast("int").alias("predicted"))
 
 
