@@ -1,17 +1,11 @@
 """Least-travel-time routing for whole tables of origin-destination pairs.
 
-Two strategies, chosen by the size of the road table:
-
-* ``"search"`` (default while the network has at most ``max_search_edges``
-  roads): pairs are grouped by origin vertex and each group runs one Dijkstra
-  search inside an Arrow-batched task.  The task loads the written road table
-  straight from the shared folder (cached per Python worker), so the graph never
-  passes through the Spark driver.  One search serves every destination of that
-  origin, so the work is one search per distinct origin, not one per pair.
-* ``"relax"`` (beyond the bound): a distributed frontier relaxation.  Each round
-  joins the improved frontier to the adjacency table and keeps the best offer
-  per (origin, vertex) with a map-side-combined ``min``; lineage is cut every
-  round.  Paths are then walked back over the predecessor table.
+The map is cut into tiles that hold about equally many roads.  Tasks search inside one
+tile only and write shortcuts: least hours from each origin, and from each vertex that
+tiles share, to the tile's shared vertices and destinations.  Rounds of joins then carry
+each origin's least hours from tile to tile until nothing improves.  A path is walked
+back over the shortcuts that it took, and each of these is filled in with its roads.
+No task reads more than one tile, at any size of the network.
 
 The network is undirected: each road links source and target both ways at its
 travel cost, of parallel roads the cheapest counts, self-loops and negative
@@ -21,14 +15,16 @@ costs are ignored.  Pairs with a missing end, equal ends or no path give no rows
 from __future__ import annotations
 
 import heapq
+import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_MAX_SEARCH_EDGES = 20_000_000
+ROADS_PER_TILE = 2500
+ORIGINS_PER_TASK = 2000
 
 PATH_SCHEMA = T.StructType([
     T.StructField("trip_id", T.StringType()),
@@ -39,302 +35,235 @@ PATH_SCHEMA = T.StructType([
     T.StructField("agg_cost", T.DoubleType()),
 ])
 
-TIME_SCHEMA = T.StructType([
-    T.StructField("origin", T.LongType()),
-    T.StructField("destination", T.LongType()),
-    T.StructField("hours", T.DoubleType()),
-])
+STEPS = "array<struct<node:bigint,edge:bigint,cost:double,before:double>>"
 
 
-def _local_path(path: str) -> str:
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-class _Graph:
-    """Compressed adjacency of the undirected road graph."""
-
-    def __init__(self, ids, src, dst, cost):
-        ok = (~np.isnan(cost)) & (cost >= 0) & (src >= 0) & (dst >= 0)
-        # A vertex with only a road back to itself still reaches itself.
-        self.nodes = np.unique(np.concatenate([src[ok], dst[ok]]))
-        ok &= src != dst
-        ids, src, dst, cost = ids[ok], src[ok], dst[ok], cost[ok]
-        u = np.concatenate([src, dst])
-        v = np.concatenate([dst, src])
-        c = np.concatenate([cost, cost])
-        e = np.concatenate([ids, ids])
-        # Of parallel roads between two vertices keep the cheapest (then lowest id).
-        order = np.lexsort((e, c, v, u))
-        u, v, c, e = u[order], v[order], c[order], e[order]
-        keep = np.ones(len(u), dtype=bool)
-        keep[1:] = (u[1:] != u[:-1]) | (v[1:] != v[:-1])
-        u, v, c, e = u[keep], v[keep], c[keep], e[keep]
-        ui = np.searchsorted(self.nodes, u)
-        vi = np.searchsorted(self.nodes, v)
-        self.offsets = np.zeros(len(self.nodes) + 1, dtype=np.int64)
-        np.add.at(self.offsets, ui + 1, 1)
-        self.offsets = np.cumsum(self.offsets)
-        self.nbr = vi.astype(np.int64)
-        self.cost = c.astype(np.float64)
-        self.edge = e.astype(np.int64)
-        # Plain lists are faster than numpy scalars inside the search loop.
-        self._off = self.offsets.tolist()
-        self._nbr = self.nbr.tolist()
-        self._cost = self.cost.tolist()
-        # Tail vertex of each adjacency slot (slots are sorted by tail).
-        self._tail = ui.astype(np.int64).tolist()
-
-    def index(self, vertex) -> int:
-        if vertex is None or (isinstance(vertex, float) and np.isnan(vertex)):
-            return -1
-        i = int(np.searchsorted(self.nodes, vertex))
-        return i if i < len(self.nodes) and self.nodes[i] == vertex else -1
-
-    def search(self, source: int, targets: set[int]):
-        """Dijkstra from ``source``; stops once every target is settled."""
-        dist = {source: 0.0}
-        pred = {source: -1}
-        done = set()
-        heap = [(0.0, source)]
-        left = set(targets)
-        off, nbr, cost = self._off, self._nbr, self._cost
-        while heap and left:
-            d, u = heapq.heappop(heap)
-            if u in done:
-                continue
-            done.add(u)
-            left.discard(u)
-            for j in range(off[u], off[u + 1]):
-                w = nbr[j]
-                nd = d + cost[j]
-                if nd < dist.get(w, float("inf")):
-                    dist[w] = nd
-                    pred[w] = j
-                    heapq.heappush(heap, (nd, w))
-        return dist, pred, done
-
-    def walk(self, source: int, target: int, pred):
-        """Adjacency slots from source to target."""
-        slots = []
-        v = target
-        while v != source:
-            j = pred[v]
-            slots.append(j)
-            v = self._tail[j]
-        slots.reverse()
-        return slots
-
-
-_GRAPHS: dict[str, _Graph] = {}
-
-
-def _load_graph(path: str) -> _Graph:
-    """The road graph of a written road table, loaded once per task."""
-    if path in _GRAPHS:
-        return _GRAPHS[path]
-    import pyarrow.dataset as ds
-    table = ds.dataset(_local_path(path), format="parquet").to_table(
-        columns=["id", "source", "target", "travel_cost"])
-    def arr(name, dtype):
-        return table.column(name).to_numpy(zero_copy_only=False).astype(dtype)
-    src = table.column("source").to_pandas().fillna(-1).to_numpy(dtype=np.int64)
-    dst = table.column("target").to_pandas().fillna(-1).to_numpy(dtype=np.int64)
-    cost = table.column("travel_cost").to_pandas().astype("float64").to_numpy()
-    _GRAPHS.clear()
-    _GRAPHS[path] = _Graph(arr("id", np.int64), src, dst, cost)
-    return _GRAPHS[path]
-
-
-def _path_rows(path: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        g = _load_graph(path)
-        origin = pdf["origin"].iloc[0]
-        s = g.index(origin)
-        out = {k: [] for k in ("trip_id", "path_seq", "node", "edge", "cost", "agg_cost")}
-        if s >= 0:
-            targets = {g.index(d) for d in pdf["destination"]} - {-1, s}
-            dist, pred, done = g.search(s, targets)
-            for trip_id, dest in zip(pdf["trip_id"], pdf["destination"]):
-                t = g.index(dest)
-                if t < 0 or t == s or t not in done:
-                    continue
-                agg = 0.0
-                seq = 1
-                v = s
-                for j in g.walk(s, t, pred):
-                    out["trip_id"].append(trip_id)
-                    out["path_seq"].append(seq)
-                    out["node"].append(int(g.nodes[v]))
-                    out["edge"].append(int(g.edge[j]))
-                    out["cost"].append(float(g.cost[j]))
-                    out["agg_cost"].append(agg)
-                    agg += float(g.cost[j])
-                    v = int(g.nbr[j])
-                    seq += 1
-                out["trip_id"].append(trip_id)
-                out["path_seq"].append(seq)
-                out["node"].append(int(g.nodes[t]))
-                out["edge"].append(-1)
-                out["cost"].append(0.0)
-                out["agg_cost"].append(agg)
-        return pd.DataFrame({
-            "trip_id": pd.Series(out["trip_id"], dtype="object"),
-            "path_seq": pd.Series(out["path_seq"], dtype="int32"),
-            "node": pd.Series(out["node"], dtype="int64"),
-            "edge": pd.Series(out["edge"], dtype="int64"),
-            "cost": pd.Series(out["cost"], dtype="float64"),
-            "agg_cost": pd.Series(out["agg_cost"], dtype="float64"),
-        })
-    return run
-
-
-def _time_rows(path: str, destinations: list[int]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        g = _load_graph(path)
-        rows_o, rows_d, rows_h = [], [], []
-        for origin in pdf["origin"].tolist():
-            s = g.index(origin)
-            if s < 0:
+def cut_into_tiles(roads: DataFrame, roads_per_tile: int = ROADS_PER_TILE) -> DataFrame:
+    """``tile, id, source, target, cost`` of the roads that a path can use.
+
+    Strips of equal counts from west to east are each cut into equal counts from south
+    to north, by a road's first point.  Roads without lines are cut by their vertex numbers.
+    """
+    first = (F.col("geom")[0]["x"], F.col("geom")[0]["y"]) if "geom" in roads.columns else ("source", "target")
+    usable = (roads.where((F.col("source") != F.col("target")) & (F.col("travel_cost") >= 0) & ~F.isnan("travel_cost"))
+              .select("id", "source", "target", F.col("travel_cost").alias("cost"),
+                      *(F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0)).cast("double").alias(n) for c, n in zip(first, "xy"))))
+    side = math.ceil(math.sqrt(usable.count() / roads_per_tile)) or 1
+    shares = [i / side for i in range(1, side)]
+    if not shares:
+        return usable.select(F.lit(0).alias("tile"), "id", "source", "target", "cost")
+
+    def place(cuts, value):
+        return F.size(F.filter(cuts, lambda c: c < F.col(value)))
+
+    west = F.array(*map(F.lit, usable.agg(F.percentile_approx("x", shares)).first()[0]))
+    strips = usable.withColumn("strip", place(west, "x"))
+    south = strips.groupBy("strip").agg(F.percentile_approx("y", shares).alias("cuts"))  # one row per strip
+    return strips.join(F.broadcast(south), "strip").select(
+        (F.col("strip") * side + place(F.col("cuts"), "y")).alias("tile"), "id", "source", "target", "cost")
+
+
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` into a fixed number of partitions.
+
+    Tiles and pairs are few bytes but long work, so adaptive execution would merge them
+    into one task.  A repartition with an explicit count is never merged, and the
+    grouping that follows reuses it.  Columns get new identities, so that two tables made
+    from the same one can be grouped together.
+    """
+    df = df.select(*[F.col(c).alias(c) for c in df.columns])
+    context = df.sparkSession.sparkContext
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(context.defaultParallelism, shuffle), *keys)
+
+
+class _Tile:
+    """The roads of one tile, searched from one vertex at a time."""
+
+    def __init__(self, roads: pa.Table):
+        source, target = roads["source"].to_numpy(), roads["target"].to_numpy()
+        self.vertices, ends = np.unique(np.concatenate([source, target]), return_inverse=True)
+        self.roads: list[list[tuple]] = [[] for _ in self.vertices]
+        half = len(source)
+        for road, cost, a, b in zip(roads["id"].to_pylist(), roads["cost"].to_pylist(), ends[:half].tolist(), ends[half:].tolist(), strict=True):
+            self.roads[a].append((b, cost, road))
+            self.roads[b].append((a, cost, road))
+
+    def places(self, vertices: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.vertices, vertices)
+
+    def search(self, start: int) -> tuple[list[float], list[tuple | None]]:
+        """Least hours to every vertex, and the vertex, road and cost that lead there."""
+        hours, before = [math.inf] * len(self.roads), [None] * len(self.roads)
+        hours[start] = 0.0
+        heap = [(0.0, start)]
+        while heap:
+            so_far, at = heapq.heappop(heap)
+            if so_far > hours[at]:
                 continue
-            targets = {g.index(d) for d in destinations} - {-1}
-            dist, pred, done = g.search(s, targets)
-            for d in destinations:
-                t = g.index(d)
-                if t >= 0 and t in done:
-                    rows_o.append(int(origin))
-                    rows_d.append(int(d))
-                    rows_h.append(float(dist[t]))
-        return pd.DataFrame({"origin": pd.Series(rows_o, dtype="int64"),
-                             "destination": pd.Series(rows_d, dtype="int64"),
-                             "hours": pd.Series(rows_h, dtype="float64")})
-    return run
-
-
-def _edge_count(roads_path: str, spark) -> int:
-    return spark.read.parquet(roads_path).count()
-
-
-def spread_by(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` into a fixed number of partitions.
-
-    The pair tables are a few kilobytes, so adaptive execution would merge their
-    shuffle blocks into one task and run every search in one Python worker.  A
-    repartition with an explicit count is never merged, and the grouping that
-    follows reuses this partitioning instead of shuffling again.
+            for to, cost, road in self.roads[at]:
+                if so_far + cost < hours[to]:
+                    hours[to] = so_far + cost
+                    before[to] = (at, road, cost)
+                    heapq.heappush(heap, (hours[to], to))
+        return hours, before
+
+
+def _shortcuts(roads: pa.Table, ports: pa.Table) -> pa.Table:
+    """Least hours inside a tile from each start to all ends that it reaches."""
+    rows = []
+    if roads.num_rows and ports.num_rows:
+        tile = _Tile(roads)
+        vertices, starts, ends = (ports[c].to_numpy(zero_copy_only=False) for c in ("vertex", "is_start", "is_end"))
+        targets = vertices[ends]
+        places = tile.places(targets)
+        for start, place in zip(vertices[starts], tile.places(vertices[starts]), strict=True):
+            hours = np.array(tile.search(int(place))[0])[places]
+            reached = np.isfinite(hours) & (targets != start)
+            rows.append((ports["tile"][0].as_py(), start, targets[reached], hours[reached]))
+    return pa.table([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
+        (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64())))], ["tile", "start", "ends", "hours"])
+
+
+def _cross_tile(entered: pa.Table, shortcuts: pa.Table) -> pa.Table:
+    """Least hours of each origin at a tile's ends, given those at the shared vertices where it enters."""
+    names = ["origin", "vertex", "hours", "pred", "tile"]
+    kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int32())
+    if not entered.num_rows or not shortcuts.num_rows:
+        return pa.table([pa.array([], k) for k in kinds], names)
+    origins, row = np.unique(entered["origin"].to_numpy(), return_inverse=True)
+    ends = np.unique(shortcuts["ends"].combine_chunks().flatten().to_numpy())
+    best, pred = np.full((len(origins), len(ends)), np.inf), np.zeros((len(origins), len(ends)), np.int64)
+    order = np.argsort(entered["vertex"].to_numpy(), kind="stable")
+    vertex, hours, row = entered["vertex"].to_numpy()[order], entered["hours"].to_numpy()[order], row[order]
+    for start, to, costs in zip(*(shortcuts[c] for c in ("start", "ends", "hours")), strict=True):
+        here = slice(*np.searchsorted(vertex, [start.as_py(), start.as_py() + 1]))
+        if here.start < here.stop and len(to):
+            cells = np.ix_(row[here], np.searchsorted(ends, to.values.to_numpy()))
+            offer = hours[here, None] + costs.values.to_numpy()
+            better = offer < best[cells]
+            best[cells] = np.where(better, offer, best[cells])
+            pred[cells] = np.where(better, start.as_py(), pred[cells])
+    i, j = np.nonzero(np.isfinite(best) & (origins[:, None] != ends))
+    tile = np.full(len(i), shortcuts["tile"][0].as_py(), np.int32)
+    return pa.table([origins[i], ends[j], best[i, j], pred[i, j], tile], names)
+
+
+def _least_hours(tiles: DataFrame, origins: DataFrame, destinations: DataFrame) -> DataFrame:
+    """``origin, vertex, hours, pred, tile``: least hours to each shared vertex and destination.
+
+    ``pred`` is the shared vertex (or origin) from which the last tile was crossed.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(1, n), key)
-
+    corners = tiles.select("tile", F.explode(F.array("source", "target")).alias("vertex")).distinct()
+    shared = corners.groupBy("vertex").agg(F.collect_list("tile").alias("tiles")).where(F.size("tiles") > 1).checkpoint()
+    ports = (corners.join(shared.select("vertex", F.lit(True).alias("is_shared")), "vertex", "left")
+             .join(origins.select(F.col("origin").alias("vertex"), F.lit(True).alias("is_origin")), "vertex", "left")
+             .join(destinations.select(F.col("destination").alias("vertex"), F.lit(True).alias("is_destination")), "vertex", "left")
+             .select("tile", "vertex", F.coalesce("is_shared", "is_origin", F.lit(False)).alias("is_start"),
+                     F.coalesce("is_shared", "is_destination", F.lit(False)).alias("is_end"))
+             .where("is_start or is_end"))
+    shortcuts = (spread_by(tiles, "tile").groupBy("tile").cogroup(spread_by(ports, "tile").groupBy("tile"))
+                 .applyInArrow(_shortcuts, "tile int, start bigint, ends array<bigint>, hours array<double>").checkpoint())
+
+    parts = -(-origins.count() // ORIGINS_PER_TASK) or 1
+    crossings = spread_by(shortcuts.join(shared.select(F.col("vertex").alias("start")), "start", "left_semi")
+                          .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))), "tile", "part")
+    labels = (shortcuts.join(origins.withColumnRenamed("origin", "start"), "start", "left_semi")
+              .select(F.col("start").alias("origin"), "tile", F.explode(F.arrays_zip("ends", "hours")).alias("end"))
+              .groupBy("origin", F.col("end.ends").alias("vertex"))
+              .agg(F.min(F.struct(F.col("end.hours").alias("hours"), F.lit(1).alias("is_new"), F.col("origin").alias("pred"), "tile")).alias("best"))
+              .select("origin", "vertex", "best.*").checkpoint())
+    while True:
+        # What improved at a shared vertex enters that vertex's other tiles.
+        entered = (labels.where("is_new = 1").join(shared, "vertex")
+                   .select("origin", "vertex", "hours", F.explode(F.array_remove("tiles", F.col("tile"))).alias("tile"),
+                           F.pmod(F.xxhash64("origin"), F.lit(parts)).cast("int").alias("part")))
+        offers = (spread_by(entered, "tile", "part").groupBy("tile", "part").cogroup(crossings.groupBy("tile", "part"))
+                  .applyInArrow(_cross_tile, "origin bigint, vertex bigint, hours double, pred bigint, tile int"))
+        labels = (labels.withColumn("is_new", F.lit(0)).unionByName(offers.withColumn("is_new", F.lit(1)))
+                  .groupBy("origin", "vertex").agg(F.min(F.struct("hours", "is_new", "pred", "tile")).alias("best"))
+                  .select("origin", "vertex", "best.*").checkpoint())
+        if labels.where("is_new = 1").isEmpty():
+            return labels.drop("is_new")
+
+
+def _fill_in(roads: pa.Table, taken: pa.Table) -> pa.Table:
+    """The roads behind each shortcut of a tile that some path takes."""
+    rows = []
+    if roads.num_rows and taken.num_rows:
+        tile = _Tile(roads)
+        number = taken["tile"][0].as_py()
+        starts, ends = taken["start"].to_numpy(), taken["end"].to_numpy()
+        last, found = None, None
+        for i in np.argsort(starts, kind="stable"):
+            if starts[i] != last:
+                last = starts[i]
+                found = tile.search(int(tile.places(last)))
+            hours, before = found
+            steps, at = [], int(tile.places(ends[i]))
+            total = hours[at]
+            while before[at] is not None:
+                at, road, cost = before[at]
+                steps.append({"node": int(tile.vertices[at]), "edge": road, "cost": cost, "before": hours[at] - total})
+            rows.append((number, int(last), int(ends[i]), steps[::-1]))
+    step = pa.struct([("node", pa.int64()), ("edge", pa.int64()), ("cost", pa.float64()), ("before", pa.float64())])
+    return pa.table([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
+        (pa.int32(), pa.int64(), pa.int64(), pa.list_(step)))], ["tile", "start", "end", "steps"])
+
+
+def least_paths(roads: DataFrame, pairs: DataFrame, roads_per_tile: int = ROADS_PER_TILE) -> DataFrame:
+    """``origin, destination, hours, steps`` for every distinct pair of different, connected vertices.
+
+    A step holds the vertex it starts from, its road, the road's cost and the hours before it.
+    """
+    wanted = pairs.where(F.col("origin") != F.col("destination")).select("origin", "destination").distinct().checkpoint()
+    tiles = cut_into_tiles(roads, roads_per_tile).checkpoint()
+    labels = _least_hours(tiles, wanted.select("origin").distinct(), wanted.select("destination").distinct())
 
-def shortest_paths(spark, roads_path: str, pairs: DataFrame, strategy: str = "auto",
-                   max_search_edges: int = DEFAULT_MAX_SEARCH_EDGES) -> DataFrame:
+    # Walk back over the shortcuts of each path, one per round.
+    at = wanted.withColumn("vertex", F.col("destination"))
+    hops = []
+    while True:
+        hop = at.join(labels, ["origin", "vertex"]).withColumn("hop", F.lit(-len(hops))).checkpoint()
+        if hops and hop.isEmpty():
+            break
+        hops.append(hop)
+        at = hop.where(F.col("pred") != F.col("origin")).select("origin", "destination", F.col("pred").alias("vertex"))
+    taken = hops[0]
+    for hop in hops[1:]:
+        taken = taken.unionByName(hop)
+    taken = taken.select("origin", "destination", "hop", "hours", "tile", F.col("pred").alias("start"), F.col("vertex").alias("end"))
+    filled = (spread_by(tiles, "tile").groupBy("tile")
+              .cogroup(spread_by(taken.select("tile", "start", "end").distinct(), "tile").groupBy("tile"))
+              .applyInArrow(_fill_in, f"tile int, start bigint, end bigint, steps {STEPS}"))
+    steps = F.transform("steps", lambda s: s.withField("before", s["before"] + F.col("hours")))
+    return (taken.join(filled, ["tile", "start", "end"]).withColumn("steps", steps)
+            .groupBy("origin", "destination")
+            .agg(F.max("hours").alias("hours"), F.array_sort(F.collect_list(F.struct("hop", "steps"))).alias("hops"))
+            .select("origin", "destination", "hours", F.flatten(F.transform("hops", lambda h: h["steps"])).alias("steps")))
+
+
+def shortest_paths(roads: DataFrame, pairs: DataFrame, roads_per_tile: int = ROADS_PER_TILE) -> DataFrame:
     """One row per path step for every routable pair ``trip_id, origin, destination``.
 
-    ``roads_path`` is the written road table (``id, source, target, travel_cost``).
+    ``roads`` has ``id, source, target, travel_cost``, and ``geom`` to cut the map by.
     """
-    routable = pairs.where(F.col("origin").isNotNull() & F.col("destination").isNotNull()
-                           & (F.col("origin") != F.col("destination")))
-    if strategy == "auto":
-        strategy = "search" if _edge_count(roads_path, spark) <= max_search_edges else "relax"
-    if strategy == "relax":
-        return relax_paths(spark.read.parquet(roads_path), routable)
-    return (spread_by(routable.select("trip_id", "origin", "destination"), "origin")
-            .groupBy("origin").applyInPandas(_path_rows(roads_path), PATH_SCHEMA))
-
-
-def travel_times(spark, roads_path: str, origins: DataFrame, destinations: DataFrame,
-                 strategy: str = "auto", max_search_edges: int = DEFAULT_MAX_SEARCH_EDGES) -> DataFrame:
+    closing = F.array(F.struct(F.col("destination").alias("node"), F.lit(-1).cast("bigint").alias("edge"),
+                               F.lit(0.0).alias("cost"), F.col("hours").alias("before")))
+    return (pairs.select("trip_id", "origin", "destination").join(least_paths(roads, pairs, roads_per_tile), ["origin", "destination"])
+            .select("trip_id", F.posexplode(F.concat("steps", closing)).alias("at", "step"))
+            .select("trip_id", (F.col("at") + 1).alias("path_seq"), "step.node", "step.edge", "step.cost",
+                    F.col("step.before").alias("agg_cost")))
+
+
+def travel_times(roads: DataFrame, origins: DataFrame, destinations: DataFrame,
+                 roads_per_tile: int = ROADS_PER_TILE) -> DataFrame:
     """Least hours from every origin vertex to every destination vertex that it reaches."""
-    o = origins.select(F.col("origin").cast("bigint")).where("origin is not null").distinct()
-    d = destinations.select(F.col("destination").cast("bigint")).where("destination is not null").distinct()
-    if strategy == "auto":
-        strategy = "search" if _edge_count(roads_path, spark) <= max_search_edges else "relax"
-    if strategy == "relax":
-        labels = _relax_labels(spark.read.parquet(roads_path), o)
-        return (labels.join(d.withColumnRenamed("destination", "node"), "node")
-                .select("origin", F.col("node").alias("destination"), F.col("d").alias("hours")))
-    # Destination vertices are snapped cluster centres: at most k of them.
-    dest_list = [r[0] for r in d.collect()]
-    return spread_by(o, "origin").groupBy("origin").applyInPandas(_time_rows(roads_path, dest_list),
-                                                                  TIME_SCHEMA)
-
-
-# --- distributed frontier relaxation -------------------------------------------------
-
-def _adjacency(roads: DataFrame) -> DataFrame:
-    e = roads.where(F.col("source").isNotNull() & F.col("target").isNotNull()
-                    & (F.col("source") != F.col("target")) & (F.col("travel_cost") >= 0))
-    both = (e.select(F.col("source").alias("u"), F.col("target").alias("v"), F.col("id").alias("edge"),
-                     F.col("travel_cost").alias("w"))
-            .unionByName(e.select(F.col("target").alias("u"), F.col("source").alias("v"),
-                                  F.col("id").alias("edge"), F.col("travel_cost").alias("w"))))
-    best = both.groupBy("u", "v").agg(F.min(F.struct("w", "edge")).alias("b"))
-    return best.select("u", "v", F.col("b.w").alias("w"), F.col("b.edge").alias("edge"))
-
-
-def _relax_labels(roads: DataFrame, origins: DataFrame) -> DataFrame:
-    """``origin, node, d, edge, pred``: least cost from each origin to every reachable node."""
-    adj = _adjacency(roads).checkpoint(eager=True)
-    labels = origins.select("origin", F.col("origin").alias("node"), F.lit(0.0).alias("d"),
-                            F.lit(-1).cast("bigint").alias("edge"),
-                            F.lit(None).cast("bigint").alias("pred")).distinct().checkpoint(eager=True)
-    frontier = labels
-    while True:
-        offers = (frontier.select("origin", F.col("node").alias("u"), F.col("d").alias("du"))
-                  .join(adj, "u")
-                  .select("origin", F.col("v").alias("node"), (F.col("du") + F.col("w")).alias("d"),
-                          "edge", F.col("u").alias("pred"))
-                  .groupBy("origin", "node").agg(F.min(F.struct("d", "edge", "pred")).alias("b"))
-                  .select("origin", "node", "b.d", "b.edge", "b.pred"))
-        improved = (offers.join(labels.select("origin", "node", F.col("d").alias("old")),
-                                ["origin", "node"], "left")
-                    .where(F.col("old").isNull() | (F.col("d") < F.col("old"))).drop("old")
-                    .checkpoint(eager=True))
-        if improved.limit(1).count() == 0:
-            return labels
-        labels = (labels.join(improved.select("origin", "node"), ["origin", "node"], "left_anti")
-                  .unionByName(improved).checkpoint(eager=True))
-        frontier = improved
-
-
-def relax_costs(roads: DataFrame, pairs: DataFrame) -> DataFrame:
-    labels = _relax_labels(roads, pairs.select("origin").distinct())
-    return (pairs.join(labels.select("origin", F.col("node").alias("destination"), F.col("d").alias("hours")),
-                       ["origin", "destination"]))
-
-
-def relax_paths(roads: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Path steps by frontier relaxation, then a walk back over predecessors."""
-    labels = _relax_labels(roads, pairs.select("origin").distinct())
-    adj = _adjacency(roads)
-    # Walk back from each destination: rows (trip, node, edge into node, pred, hop index).
-    cur = (pairs.join(labels.select("origin", F.col("node").alias("destination"), "edge", "pred", "d"),
-                      ["origin", "destination"])
-           .select("trip_id", "origin", F.col("destination").alias("node"), "edge", "pred", "d",
-                   F.lit(0).alias("back")))
-    steps = cur
-    while True:
-        nxt = (cur.where(F.col("node") != F.col("origin"))
-               .select("trip_id", "origin", F.col("pred").alias("node"), (F.col("back") + 1).alias("back"))
-               .join(labels, ["origin", "node"])
-               .select("trip_id", "origin", "node", "edge", "pred", "d", "back")).checkpoint(eager=True)
-        if nxt.limit(1).count() == 0:
-            break
-        steps = steps.unionByName(nxt)
-        cur = nxt
-    # steps hold, per node on the path, the edge used to enter it; shift to "edge taken from node".
-    hops = steps.groupBy("trip_id").agg(F.max("back").alias("m"))
-    s = steps.join(hops, "trip_id").withColumn("path_seq", (F.col("m") - F.col("back") + 1).cast("int"))
-    entering = s.select("trip_id", (F.col("path_seq") - 1).alias("path_seq"),
-                        F.col("edge").alias("out_edge"))
-    out = (s.join(entering, ["trip_id", "path_seq"], "left")
-           .join(adj.select(F.col("edge").alias("out_edge"), F.col("w").alias("out_w")).distinct(),
-                 "out_edge", "left"))
-    return out.select("trip_id", "path_seq", "node",
-                      F.coalesce("out_edge", F.lit(-1)).cast("bigint").alias("edge"),
-                      F.coalesce("out_w", F.lit(0.0)).alias("cost"),
-                      F.col("d").alias("agg_cost"))
+    o = origins.select(F.col("origin").cast("bigint")).where("origin is not null").distinct().checkpoint()
+    d = destinations.select(F.col("destination").cast("bigint")).where("destination is not null").distinct().checkpoint()
+    found = (_least_hours(cut_into_tiles(roads, roads_per_tile).checkpoint(), o, d)
+             .join(d, F.col("vertex") == F.col("destination")).select("origin", "destination", "hours"))
+    # A vertex reaches itself, also one with only a road back to itself.
+    vertices = roads.where("travel_cost >= 0 and not isnan(travel_cost)").select(F.explode(F.array("source", "target")).alias("origin")).distinct()
+    itself = o.join(d, F.col("origin") == F.col("destination")).join(vertices, "origin", "left_semi")
+    return found.unionByName(itself.select("origin", "destination", F.lit(0.0).alias("hours")))

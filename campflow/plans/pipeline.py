@@ -177,14 +177,13 @@ class FlowRun:
         if "routes" in self._done:
             return self._done["routes"]
         net = self.network()
-        roads_path = self.path("roads")
         numbered = write_table(number_rows(self.snapped(), [F.col("trip_id")]),
                                self.path("route_ends_numbered"), "overwrite")
         n = numbered.count()
         batches = max(1, math.ceil(n / self.route_batch_rows))
         for b in range(batches):
             lo, hi = b * self.route_batch_rows + 1, (b + 1) * self.route_batch_rows + 1
-            self.route_batch(numbered, lo, hi, net, roads_path)
+            self.route_batch(numbered, lo, hi, net)
         self._done["routes"] = self._read_or_empty("routes", ROUTE_SCHEMA)
         self._done["paths"] = self._read_or_empty("route_paths", routing.PATH_SCHEMA)
         return self._done["routes"]
@@ -210,7 +209,7 @@ class FlowRun:
         self._done.pop("paths", None)
         return self.route_all()
 
-    def route_batch(self, numbered: DataFrame, lo: int, hi: int, net: DataFrame, roads_path: str) -> int:
+    def route_batch(self, numbered: DataFrame, lo: int, hi: int, net: DataFrame) -> int:
         """Route rows ``lo <= row_number < hi`` that are not in the route table yet."""
         batch = numbered.where((F.col("row_number") >= lo) & (F.col("row_number") < hi))
         try:
@@ -219,7 +218,7 @@ class FlowRun:
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-        steps = routing.shortest_paths(self.spark, roads_path, batch.select("trip_id", "origin", "destination"))
+        steps = routing.shortest_paths(net, batch.select("trip_id", "origin", "destination"))
         steps = steps.checkpoint(eager=True)
         # Path steps first, then the route rows built from them.
         append_routes(steps, self.path("route_paths"), key="trip_id")

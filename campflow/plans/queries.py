@@ -202,10 +202,9 @@ def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_trip_batch(spark: SparkSession, data_dir: str, start: int = 20, end: int = 40) -> DataFrame:
     """One step of the bulk run: route the pairs numbered ``start <= n < end`` by trip_id."""
     run = shared_run(spark, data_dir)
-    run.network()
     numbered = number_rows(run.snapped(), [F.col("trip_id")])
     batch = numbered.where((F.col("row_number") >= start) & (F.col("row_number") < end))
-    steps = routing.shortest_paths(spark, run.path("roads"), batch.select("trip_id", "origin", "destination"))
+    steps = routing.shortest_paths(run.network(), batch.select("trip_id", "origin", "destination"))
     totals = steps.groupBy("trip_id").agg(F.max("agg_cost").alias("agg_cost"))
     return batch.select("trip_id", "row_number").join(totals, "trip_id")
 
@@ -217,9 +216,8 @@ def path_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     run = shared_run(spark, data_dir)
-    run.network()
     s = run.snapped()
-    return routing.travel_times(spark, run.path("roads"), s.select("origin"), s.select("destination"))
+    return routing.travel_times(run.network(), s.select("origin"), s.select("destination"))
 
 
 def unrouted_trips(spark: SparkSession, data_dir: str) -> DataFrame:

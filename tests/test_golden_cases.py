@@ -3,7 +3,6 @@ paths, driving days, day cuts, simplification, line merging, cluster centres and
 daily positions."""
 
 import datetime as dt
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,18 +48,15 @@ def test_nearest_existing_vertex_wins(spark):
 
 
 def _network(spark, rows):
-    folder = tempfile.mkdtemp(prefix="run-roads-", dir="/tmp")
-    df = spark.createDataFrame(rows, "id bigint, source bigint, target bigint, travel_cost double")
-    df.write.mode("overwrite").parquet(folder + "/roads")
-    return folder + "/roads"
+    return spark.createDataFrame(rows, "id bigint, source bigint, target bigint, travel_cost double")
 
 
-@pytest.mark.parametrize("strategy", ["search", "relax"])
-def test_shortest_paths_undirected_least_cost(spark, strategy):
-    path = _network(spark, [(1, 1, 2, 1.0), (2, 2, 3, 1.0), (3, 1, 3, 3.0)])
+@pytest.mark.parametrize("roads_per_tile", [1, 100])
+def test_shortest_paths_undirected_least_cost(spark, roads_per_tile):
+    roads = _network(spark, [(1, 1, 2, 1.0), (2, 2, 3, 1.0), (3, 1, 3, 3.0)])
     pairs = spark.createDataFrame([("a", 1, 3), ("b", 3, 1), ("c", 1, 1), ("d", 1, 4)],
                                   "trip_id string, origin bigint, destination bigint")
-    steps = routing.shortest_paths(spark, path, pairs, strategy=strategy).collect()
+    steps = routing.shortest_paths(roads, pairs, roads_per_tile).collect()
     by_trip = {}
     for s in steps:
         by_trip.setdefault(s.trip_id, []).append(s)
@@ -75,17 +71,17 @@ def test_shortest_paths_undirected_least_cost(spark, strategy):
 
 
 def test_parallel_roads_cheapest_counts(spark):
-    path = _network(spark, [(1, 1, 2, 5.0), (2, 2, 1, 2.0)])
+    roads = _network(spark, [(1, 1, 2, 5.0), (2, 2, 1, 2.0)])
     pairs = spark.createDataFrame([("a", 1, 2)], "trip_id string, origin bigint, destination bigint")
-    rows = sorted(routing.shortest_paths(spark, path, pairs).collect(), key=lambda s: s.path_seq)
+    rows = sorted(routing.shortest_paths(roads, pairs).collect(), key=lambda s: s.path_seq)
     assert rows[0].edge == 2 and rows[-1].agg_cost == pytest.approx(2.0)
 
 
 def test_travel_times_include_same_vertex(spark):
-    path = _network(spark, [(1, 1, 2, 1.0), (2, 2, 3, 1.0), (3, 7, 8, 1.0)])
+    roads = _network(spark, [(1, 1, 2, 1.0), (2, 2, 3, 1.0), (3, 7, 8, 1.0)])
     o = spark.createDataFrame([(1,), (3,)], "origin bigint")
     d = spark.createDataFrame([(3,), (8,)], "destination bigint")
-    got = {(r.origin, r.destination): r.hours for r in routing.travel_times(spark, path, o, d).collect()}
+    got = {(r.origin, r.destination): r.hours for r in routing.travel_times(roads, o, d).collect()}
     assert got == {(1, 3): 2.0, (3, 3): 0.0}
 
 

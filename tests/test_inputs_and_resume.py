@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from campflow.operators import cleaning, clustering, flows, routing
+from campflow.operators import cleaning, clustering, flows
 from campflow.plans.pipeline import FlowRun
 from campflow.sources.tables import read_reservations
 
@@ -41,15 +41,6 @@ def test_capped_sweep_has_one_fit_per_size(spark):
     assert sorted((r.k, r.k_clusters) for r in found) == [(k, i) for k in (3, 5) for i in range(1, k + 1)]
 
 
-def test_both_strategies_agree_on_loops_and_parallel_roads(spark, scratch):
-    roads = [(1, 1, 2, 2.0), (2, 1, 2, 1.0), (3, 2, 3, 1.5), (4, 5, 5, 1.0), (5, 1, 3, 4.0)]
-    spark.createDataFrame(roads, "id long, source long, target long, travel_cost double").write.parquet(f"{scratch}/roads")
-    ends = spark.createDataFrame([(1,), (5,)], "origin long"), spark.createDataFrame([(3,), (5,)], "destination long")
-    for strategy in ("search", "relax"):
-        found = routing.travel_times(spark, f"{scratch}/roads", *ends, strategy=strategy).collect()
-        assert sorted(map(tuple, found)) == [(1, 3, 2.5), (5, 5, 0.0)]
-
-
 def test_transit_counts_in_the_state_where_the_day_ends(spark):
     line = "array(named_struct('x', 0D, 'y', 0D), named_struct('x', {}, 'y', 5D))"
     pieces = spark.sql(f"select 'a' trip_id, 1 segment, {line.format('5D')} geom union all "
