@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campflow.sources.tables import keep_table
+
 ROADS_PER_TILE = 2500
 ORIGINS_PER_TASK = 2000
 
@@ -155,24 +157,26 @@ def _least_hours(tiles: DataFrame, origins: DataFrame, destinations: DataFrame)
     ``pred`` is the shared vertex (or origin) from which the last tile was crossed.
     """
     corners = tiles.select("tile", F.explode(F.array("source", "target")).alias("vertex")).distinct()
-    shared = corners.groupBy("vertex").agg(F.collect_list("tile").alias("tiles")).where(F.size("tiles") > 1).checkpoint()
+    shared = keep_table(corners.groupBy("vertex").agg(F.collect_list("tile").alias("tiles")).where(F.size("tiles") > 1), "shared-vertices")
     ports = (corners.join(shared.select("vertex", F.lit(True).alias("is_shared")), "vertex", "left")
              .join(origins.select(F.col("origin").alias("vertex"), F.lit(True).alias("is_origin")), "vertex", "left")
              .join(destinations.select(F.col("destination").alias("vertex"), F.lit(True).alias("is_destination")), "vertex", "left")
              .select("tile", "vertex", F.coalesce("is_shared", "is_origin", F.lit(False)).alias("is_start"),
                      F.coalesce("is_shared", "is_destination", F.lit(False)).alias("is_end"))
              .where("is_start or is_end"))
-    shortcuts = (spread_by(tiles, "tile").groupBy("tile").cogroup(spread_by(ports, "tile").groupBy("tile"))
-                 .applyInArrow(_shortcuts, "tile int, start bigint, ends array<bigint>, hours array<double>").checkpoint())
+    shortcuts = keep_table(
+        spread_by(tiles, "tile").groupBy("tile").cogroup(spread_by(ports, "tile").groupBy("tile"))
+        .applyInArrow(_shortcuts, "tile int, start bigint, ends array<bigint>, hours array<double>"), "shortcuts")
 
     parts = -(-origins.count() // ORIGINS_PER_TASK) or 1
     crossings = spread_by(shortcuts.join(shared.select(F.col("vertex").alias("start")), "start", "left_semi")
                           .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))), "tile", "part")
-    labels = (shortcuts.join(origins.withColumnRenamed("origin", "start"), "start", "left_semi")
-              .select(F.col("start").alias("origin"), "tile", F.explode(F.arrays_zip("ends", "hours")).alias("end"))
-              .groupBy("origin", F.col("end.ends").alias("vertex"))
-              .agg(F.min(F.struct(F.col("end.hours").alias("hours"), F.lit(1).alias("is_new"), F.col("origin").alias("pred"), "tile")).alias("best"))
-              .select("origin", "vertex", "best.*").checkpoint())
+    labels = keep_table(
+        shortcuts.join(origins.withColumnRenamed("origin", "start"), "start", "left_semi")
+        .select(F.col("start").alias("origin"), "tile", F.explode(F.arrays_zip("ends", "hours")).alias("end"))
+        .groupBy("origin", F.col("end.ends").alias("vertex"))
+        .agg(F.min(F.struct(F.col("end.hours").alias("hours"), F.lit(1).alias("is_new"), F.col("origin").alias("pred"), "tile")).alias("best"))
+        .select("origin", "vertex", "best.*"), "hours")
     while True:
         # What improved at a shared vertex enters that vertex's other tiles.
         entered = (labels.where("is_new = 1").join(shared, "vertex")
@@ -180,9 +184,10 @@ def _least_hours(tiles: DataFrame, origins: DataFrame, destinations: DataFrame)
                            F.pmod(F.xxhash64("origin"), F.lit(parts)).cast("int").alias("part")))
         offers = (spread_by(entered, "tile", "part").groupBy("tile", "part").cogroup(crossings.groupBy("tile", "part"))
                   .applyInArrow(_cross_tile, "origin bigint, vertex bigint, hours double, pred bigint, tile int"))
-        labels = (labels.withColumn("is_new", F.lit(0)).unionByName(offers.withColumn("is_new", F.lit(1)))
-                  .groupBy("origin", "vertex").agg(F.min(F.struct("hours", "is_new", "pred", "tile")).alias("best"))
-                  .select("origin", "vertex", "best.*").checkpoint())
+        labels = keep_table(
+            labels.withColumn("is_new", F.lit(0)).unionByName(offers.withColumn("is_new", F.lit(1)))
+            .groupBy("origin", "vertex").agg(F.min(F.struct("hours", "is_new", "pred", "tile")).alias("best"))
+            .select("origin", "vertex", "best.*"), "hours")
         if labels.where("is_new = 1").isEmpty():
             return labels.drop("is_new")
 
@@ -216,15 +221,15 @@ def least_paths(roads: DataFrame, pairs: DataFrame, roads_per_tile: int = ROADS_
 
     A step holds the vertex it starts from, its road, the road's cost and the hours before it.
     """
-    wanted = pairs.where(F.col("origin") != F.col("destination")).select("origin", "destination").distinct().checkpoint()
-    tiles = cut_into_tiles(roads, roads_per_tile).checkpoint()
+    wanted = keep_table(pairs.where(F.col("origin") != F.col("destination")).select("origin", "destination").distinct(), "pairs")
+    tiles = keep_table(cut_into_tiles(roads, roads_per_tile), "tiles")
     labels = _least_hours(tiles, wanted.select("origin").distinct(), wanted.select("destination").distinct())
 
     # Walk back over the shortcuts of each path, one per round.
     at = wanted.withColumn("vertex", F.col("destination"))
     hops = []
     while True:
-        hop = at.join(labels, ["origin", "vertex"]).withColumn("hop", F.lit(-len(hops))).checkpoint()
+        hop = keep_table(at.join(labels, ["origin", "vertex"]).withColumn("hop", F.lit(-len(hops))), "hops")
         if hops and hop.isEmpty():
             break
         hops.append(hop)
@@ -259,9 +264,9 @@ def shortest_paths(roads: DataFrame, pairs: DataFrame, roads_per_tile: int = ROA
 def travel_times(roads: DataFrame, origins: DataFrame, destinations: DataFrame,
                  roads_per_tile: int = ROADS_PER_TILE) -> DataFrame:
     """Least hours from every origin vertex to every destination vertex that it reaches."""
-    o = origins.select(F.col("origin").cast("bigint")).where("origin is not null").distinct().checkpoint()
-    d = destinations.select(F.col("destination").cast("bigint")).where("destination is not null").distinct().checkpoint()
-    found = (_least_hours(cut_into_tiles(roads, roads_per_tile).checkpoint(), o, d)
+    o = keep_table(origins.select(F.col("origin").cast("bigint")).where("origin is not null").distinct(), "origins")
+    d = keep_table(destinations.select(F.col("destination").cast("bigint")).where("destination is not null").distinct(), "destinations")
+    found = (_least_hours(keep_table(cut_into_tiles(roads, roads_per_tile), "tiles"), o, d)
              .join(d, F.col("vertex") == F.col("destination")).select("origin", "destination", "hours"))
     # A vertex reaches itself, also one with only a road back to itself.
     vertices = roads.where("travel_cost >= 0 and not isnan(travel_cost)").select(F.explode(F.array("source", "target")).alias("origin")).distinct()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campflow.functions import geometry as G
+from campflow.sources.tables import keep_table
 
 DEFAULT_BAND_M = 20000.0
 EPS = 1e-6
@@ -131,25 +132,31 @@ def nearest_lines(points: DataFrame, key_cols: list[str], x_col: str, y_col: str
                   radius_m: float = 100000.0) -> DataFrame:
     """For each point, the line nearest to it within ``radius_m`` (ties to the lower
     line id).  Returns ``key_cols + [line_id] + payload + [distance_m]``; points with
-    no line in reach get NULLs (left join semantics on the points)."""
-    seg_cells = explode_segments_to_cells(lines, line_col, [line_id] + payload, radius_m)
+    no line in reach get NULLs (left join semantics on the points).
+
+    The search starts with small cells, where few lines meet a point, and widens only
+    for points that have no line within a cell's side."""
     pts = points.select(*key_cols, F.col(x_col).alias("_px"), F.col(y_col).alias("_py"))
-    located = pts.where(F.col("_px").isNotNull() & F.col("_py").isNotNull())
+    left = pts.where(F.col("_px").isNotNull() & F.col("_py").isNotNull()).distinct()
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    # The point side is small (distinct cluster centres) and bounded by the
-    # number of clusters, so it is the broadcast side; roads are never shuffled
-    # to the points.
-    probe = (located.select("*", F.explode(offsets).alias("o"))
-             .select(*key_cols, "_px", "_py",
-                     (F.floor(F.col("_px") / radius_m) + F.col("o.dx")).alias("cx"),
-                     (F.floor(F.col("_py") / radius_m) + F.col("o.dy")).alias("cy")))
     dist = G.point_segment_distance("_px", "_py", "ax", "ay", "bx", "by")
-    cand = (seg_cells.join(F.broadcast(probe), ["cx", "cy"])
-            .select(*key_cols, line_id, *payload, dist.alias("d"))
-            .where(F.col("d") <= radius_m))
-    best = (cand.groupBy(*key_cols)
-            .agg(F.min(F.struct("d", line_id, *payload)).alias("b"))
+    found = None
+    for reach in (radius_m / 16, radius_m / 4, radius_m):
+        probe = (left.select("*", F.explode(offsets).alias("o"))
+                 .select(*key_cols, "_px", "_py",
+                         (F.floor(F.col("_px") / reach) + F.col("o.dx")).alias("cx"),
+                         (F.floor(F.col("_py") / reach) + F.col("o.dy")).alias("cy")))
+        best = keep_table(
+            explode_segments_to_cells(lines, line_col, [line_id] + payload, reach)
+            .join(probe, ["cx", "cy"])
+            .select(*key_cols, F.struct(dist.alias("d"), line_id, *payload).alias("b"))
+            .where(F.col("b.d") <= reach)
+            .groupBy(*key_cols).agg(F.min("b").alias("b"))
             .select(*key_cols, *[F.col("b." + c).alias(c) for c in [line_id] + payload],
-                    F.col("b.d").alias("distance_m")))
-    return pts.select(*key_cols).join(best, key_cols, "left")
+                    F.col("b.d").alias("distance_m")), "nearest")
+        found = best if found is None else found.unionByName(best)
+        left = keep_table(left.join(best.select(*key_cols), key_cols, "left_anti"), "not-near")
+        if left.isEmpty():
+            break
+    return pts.select(*key_cols).join(found, key_cols, "left")

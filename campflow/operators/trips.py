@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campflow.operators import spatial
+from campflow.operators import routing, spatial
+from campflow.sources.tables import keep_table
 
 
 def distinct_zip_sites(clean: DataFrame) -> DataFrame:
@@ -78,3 +79,30 @@ def snap_to_network(pairs: DataFrame, roads: DataFrame, radius_m: float = 100000
     return (pairs.join(o, ["zip_cent_x", "zip_cent_y"], "left")
             .join(d, ["facil_cent_x", "facil_cent_y"], "left")
             .select("trip_id", F.col("origin").cast("bigint"), F.col("destination").cast("bigint")))
+
+
+def route_every_trip(clean: DataFrame, roads: DataFrame, radius_m: float = 100000.0,
+                     roads_per_tile: int = routing.ROADS_PER_TILE) -> DataFrame:
+    """``customerzip, facilityid, agg_cost, edges``: each distinct trip on its own least path.
+
+    A trip goes from the ``source`` of the road nearest its ZIP point to the ``target`` of the
+    road nearest its facility, both within ``radius_m``; ``edges`` are the road ids in travel
+    order.  A ZIP or facility at several points takes the quickest of them.  Trips without
+    a path between different vertices give no row.  Each point is snapped once, and each pair
+    of vertices is routed once, whatever the number of trips that share it.
+    """
+    def ends(x: str, y: str, vertex: str, name: str) -> DataFrame:
+        near = spatial.nearest_lines(clean.select(x, y).distinct(), [x, y], x, y,
+                                     roads.select("id", "geom", "source", "target"), "id", "geom", [vertex], radius_m)
+        return near.select(x, y, F.col(vertex).cast("bigint").alias(name)).where(F.col(name).isNotNull())
+
+    trips = keep_table(
+        clean.select("customerzip", "facilityid", "zip_x", "zip_y", "facil_x", "facil_y").distinct()
+        .join(ends("zip_x", "zip_y", "source", "origin"), ["zip_x", "zip_y"])
+        .join(ends("facil_x", "facil_y", "target", "destination"), ["facil_x", "facil_y"])
+        .select("customerzip", "facilityid", "origin", "destination").distinct(), "trip-ends")
+    paths = routing.least_paths(roads, trips, roads_per_tile)
+    return (trips.join(paths.select("origin", "destination", "hours", F.transform("steps", lambda s: s["edge"]).alias("edges")),
+                       ["origin", "destination"])
+            .groupBy("customerzip", "facilityid").agg(F.min(F.struct("hours", "edges")).alias("best"))
+            .select("customerzip", "facilityid", F.col("best.hours").alias("agg_cost"), "best.edges"))

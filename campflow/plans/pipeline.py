@@ -172,6 +172,10 @@ class FlowRun:
         return self._stage("route_ends", lambda: trips.snap_to_network(self.cluster_pairs(), self.network()))
 
     # --- routing -----------------------------------------------------------------------
+    def every_trip(self) -> DataFrame:
+        """Route table of the single trips, without clustering."""
+        return self._stage("trip_routes", lambda: trips.route_every_trip(self.clean(), self.network()), "overwrite")
+
     def route_all(self) -> DataFrame:
         """Route every snapped pair, appending batch by batch; a rerun adds no trip twice."""
         if "routes" in self._done:

@@ -242,6 +242,10 @@ def route_cluster_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_run(spark, data_dir).route_all()
 
 
+def route_every_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_run(spark, data_dir).every_trip()
+
+
 def merge_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_run(spark, data_dir).route_lines().select("trip_id", "agg_cost", "geom")
 

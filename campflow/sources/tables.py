@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campflow.session import new_run_dir
+
 # Columns of a raw reservation export, all text.
 RESERVATION_COLUMNS = [
     "historicalreservationid", "ordernumber", "agency", "parentlocation", "park", "sitetype",
@@ -109,6 +111,16 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
+def keep_table(df: DataFrame, label: str) -> DataFrame:
+    """Write a step's rows to a new folder of the shared checkpoint folder and read them back.
+
+    Unlike ``checkpoint()``, this computes the rows once, and Spark knows the table's size.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to its end: Spark's writer leaves a marker file then."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")

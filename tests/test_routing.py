@@ -5,7 +5,9 @@ import random
 
 import pytest
 
-from campflow.operators import routing
+from pyspark.sql import functions as F
+
+from campflow.operators import routing, trips
 
 SIDE = 9
 
@@ -94,3 +96,34 @@ def test_no_roads_and_no_pairs(spark, roads):
     pairs = spark.createDataFrame([("a", 1, 2)], "trip_id string, origin long, destination long")
     assert routing.shortest_paths(net.where("id < 0"), pairs).count() == 0
     assert routing.shortest_paths(net, pairs.where("origin > 5")).count() == 0
+
+
+def test_every_trip_takes_the_quickest_of_its_points(spark, roads):
+    net = spark.createDataFrame(roads, "id long, source long, target long, travel_cost double, geom array<struct<x:double,y:double>>")
+    # Made up for the test: each site lies on a road of its own, one facility at two of them, one ZIP out of reach.
+    start = {"a": 1, "b": 40, "c": 75}
+    end = {"f": [60], "g": [10, 100], "h": [1]}
+    by_id = {r[0]: r for r in roads}
+    place = {i: (10_000.0 * i, 0.0) for i in by_id}
+    net = net.withColumn("geom", F.array(F.struct((F.col("id") * 10_000.0).alias("x"), F.lit(0.0).alias("y")),
+                                         F.struct((F.col("id") * 10_000.0).alias("x"), F.lit(9.0).alias("y"))))
+    clean = [(z, f, *place[r], *place[t]) for z, r in start.items() for f, roads_ in end.items() for t in roads_]
+    clean += [("far", "f", 9e9, 0.0, *place[60]), clean[0]]
+    found = trips.route_every_trip(spark.createDataFrame(
+        clean, "customerzip string, facilityid string, zip_x double, zip_y double, facil_x double, facil_y double"), net, 100_000.0, 30).collect()
+    wanted = {}
+    for z, r in start.items():
+        hours = least_hours(roads, by_id[r][1])
+        for f, at in end.items():
+            costs = [hours[by_id[t][2]] for t in at if by_id[t][2] != by_id[r][1] and by_id[t][2] in hours]
+            if costs:
+                wanted[z, f] = min(costs)
+    assert len(found) == len(wanted)
+    assert {(r.customerzip, r.facilityid): r.agg_cost for r in found} == pytest.approx(wanted)
+    for r in found:
+        assert sum(by_id[e][3] for e in r.edges) == pytest.approx(r.agg_cost, abs=1e-9)
+        at = by_id[start[r.customerzip]][1]
+        for e in r.edges:
+            assert at in by_id[e][1:3]
+            at = sum(by_id[e][1:3]) - at
+        assert at in {by_id[t][2] for t in end[r.facilityid]}
