@@ -8,6 +8,8 @@ checkpoint folder, which also cuts lineage between stages.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,10 @@ RESERVATION_COLUMNS = [
 ]
 RESERVATION_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RESERVATION_COLUMNS])
 
+# Quotes inside a field are doubled, and a backslash is an ordinary character.
+CSV_OPTIONS = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxColumns": 20480}
+
 OSM_LINE_SCHEMA = T.StructType([
     T.StructField("ogc_fid", T.LongType()),
     T.StructField("_ogr_geometry_", T.BinaryType()),
@@ -35,11 +41,38 @@ OSM_LINE_SCHEMA = T.StructType([
 ])
 
 
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of one or more CSV files, every column as text under its lower-case name.
+
+    Each file is read by its own header, so files may differ in the order and case of
+    their columns; a column that a file lacks is empty there.  Values come back exactly,
+    blanks and line breaks included, and an empty field is ``''``.
+    """
+    files: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(spark.read.text(path).inputFiles()):
+        # Reads the first line only.
+        header = tuple(c.lstrip("\ufeff").strip().lower() for c in spark.read.options(**CSV_OPTIONS).csv(file).columns)
+        files.setdefault(header, []).append(file)
+    names = list(dict.fromkeys(c for header in files for c in header))
+    tables = [spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in header])).options(**CSV_OPTIONS).csv(paths)
+              .select(*[(F.coalesce(c, F.lit("")) if c in header else F.lit("")).alias(c) for c in names])
+              for header, paths in files.items() if header]
+    if not tables:
+        raise ValueError(f"no CSV file with a header in {path}")
+    return reduce(DataFrame.unionByName, tables)
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame:
-    if path.endswith(".csv"):
-        # Without a schema, columns keep their header names and stay text.
-        return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-    return spark.read.parquet(path)
+    return read_csv_files(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+
+
+def _need(df: DataFrame, path: str, *columns: str) -> dict[str, str]:
+    """The table's column names by their lower-case form; fails if one of ``columns`` is missing."""
+    names = {c.lower(): c for c in df.columns}
+    missing = [c for c in columns if c not in names]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return names
 
 
 def table_path(folder: str, name: str, kind: str = "parquet") -> str:
@@ -48,17 +81,30 @@ def table_path(folder: str, name: str, kind: str = "parquet") -> str:
 
 
 def read_reservations(spark: SparkSession, path: str) -> DataFrame:
-    """Raw reservations, every column as text and matched by name; missing columns and values read as ''."""
+    """Raw reservations, every column as text and matched by name in any case.
+
+    Missing values read as '', and so do missing columns other than the reservation id.
+    """
     df = _read(spark, path)
-    present = set(df.columns)
-    return df.select(*[(F.coalesce(F.col(c).cast("string"), F.lit("")) if c in present else F.lit("")).alias(c)
+    names = _need(df, path, "historicalreservationid")
+    return df.select(*[(F.coalesce(F.col(names[c]).cast("string"), F.lit("")) if c in names else F.lit("")).alias(c)
                        for c in RESERVATION_COLUMNS])
 
 
 def read_zip_points(spark: SparkSession, path: str) -> DataFrame:
     """ZIP code points: ``zcta5ce10`` text and ``geom`` WKT point in metres."""
-    return _read(spark, path).select(
-        F.col("zcta5ce10").cast("string"), F.col("geom").cast("string"))
+    df = _read(spark, path)
+    names = _need(df, path, "zcta5ce10", "geom")
+    return df.select(*[F.col(names[c]).cast("string").alias(c) for c in ("zcta5ce10", "geom")])
+
+
+def load_csv_export(spark: SparkSession, reservations: str, zip_points: str, target: str) -> DataFrame:
+    """Load a reservation export and a ZIP point file from CSV into raw tables below ``target``.
+
+    Returns the reservations.  A run over ``target`` then reads both like any other input.
+    """
+    write_table(read_zip_points(spark, zip_points), table_path(target, "zip_points"))
+    return write_table(read_reservations(spark, reservations), table_path(target, "reservations"))
 
 
 def read_osm_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from campflow.operators import cleaning, clustering, flows
 from campflow.plans.pipeline import FlowRun
-from campflow.sources.tables import read_reservations
+from campflow.sources.tables import read_reservations, read_zip_points
 
 
 def test_csv_columns_match_by_name(spark, scratch):
@@ -19,6 +19,28 @@ def test_csv_columns_match_by_name(spark, scratch):
     assert row.equipmentdescription == 'two\nlines "x"'
 
 
+def test_files_are_read_by_their_own_headers(spark, scratch):
+    # Made up for the test: three files with other column orders, header cases and line ends.
+    odd = ["007", " a ", "x,y", 'say ""hi""', "two\nlines", "back\\slash\\", "Größe 漢", "", "\t", "#1", "null"]
+    os.makedirs(f"{scratch}/export.csv")
+    quoted = [f'"{v}"' if set(v) & set(',"\n') else v for v in odd]
+    with open(f"{scratch}/export.csv/a.csv", "w", encoding="utf-8", newline="") as out:
+        out.write("HistoricalReservationID,PARK,facilityid\n" + "".join(f"{i},{v},f{i}\n" for i, v in enumerate(quoted)))
+    with open(f"{scratch}/export.csv/b.csv", "w", encoding="utf-8-sig", newline="") as out:
+        out.write("facilityid,Historicalreservationid,Park\r\n" + "".join(f"f{i},{i},{v}\r\n" for i, v in enumerate(quoted)))
+    with open(f"{scratch}/export.csv/c.csv", "w", encoding="utf-8", newline="") as out:
+        out.write("historicalreservationid\n99\n")
+    values = [v.replace('""', '"') for v in odd]
+    rows = read_reservations(spark, f"{scratch}/export.csv").collect()
+    found = sorted((int(r.historicalreservationid), r.park, r.facilityid, r.agency) for r in rows)
+    assert found == sorted([(i, v, f"f{i}", "") for i, v in enumerate(values)] * 2 + [(99, "", "", "")])
+    with open(f"{scratch}/zips.csv", "w") as out:
+        out.write("GEOM,Zcta5ce10\nPOINT (1 2),00601\n")
+    assert tuple(read_zip_points(spark, f"{scratch}/zips.csv").first()) == ("00601", "POINT (1 2)")
+    with pytest.raises(ValueError, match="geom"):
+        read_zip_points(spark, f"{scratch}/export.csv/c.csv".replace("c.csv", "b.csv"))
+
+
 def test_cast_failures_list_exactly_what_typing_refuses(spark):
     bad = {"startdate": ["2020-06", "2020", "2020-06-01 junk", "2020-02-30"], "orderdate": ["2020-06-01", "x"],
            "numberofpeople": ["1.5", "x"], "facilitylatitude": ["NaN", "Infinity", "1.5d"]}
