@@ -60,7 +60,8 @@ class FlowRun:
     def path(self, name: str) -> str:
         return f"{self.run_dir}/{name}"
 
-    def _stage(self, name: str, build, mode: str = "errorifexists") -> DataFrame:
+    def stage(self, name: str, build, mode: str = "errorifexists") -> DataFrame:
+        """A table of the run: built by ``build()`` and written on first use, or opened if a resumed run has it."""
         if name not in self._done:
             if self.resume and is_complete(self.spark, self.path(name)):
                 self._done[name] = self.spark.read.parquet(self.path(name))
@@ -71,21 +72,21 @@ class FlowRun:
     # --- reservations ------------------------------------------------------------
     def clean(self) -> DataFrame:
         """The clean reservation table (a new table: fails if one exists)."""
-        return self._stage("clean_reservations", lambda: cleaning.clean_reservations(
+        return self.stage("clean_reservations", lambda: cleaning.clean_reservations(
             self.inputs.reservations(), self.inputs.zip_points(), self.inputs.study_area()))
 
     # --- roads ---------------------------------------------------------------------
     def decoded_roads(self) -> DataFrame:
         """Road-class lines decoded from EWKB and projected to metres."""
-        return self._stage("roads_decoded", lambda: roads.decode_road_lines(
+        return self.stage("roads_decoded", lambda: roads.decode_road_lines(
             roads.filter_road_classes(self.inputs.osm_lines())), "overwrite")
 
     def _selected_roads(self) -> DataFrame:
-        return self._stage("roads_selected", lambda: roads.add_travel_cost(
+        return self.stage("roads_selected", lambda: roads.add_travel_cost(
             roads.select_roads(self.decoded_roads(), self.inputs.study_area())), "overwrite")
 
     def road_key_violations(self) -> DataFrame:
-        return self._stage("road_key_violations",
+        return self.stage("road_key_violations",
                            lambda: roads.key_violations(self._selected_roads(), ["id"]), "overwrite")
 
     def _vertex_assignment(self):
@@ -108,11 +109,11 @@ class FlowRun:
             return net.select("id", "geom", "osm_id", "name", "highway", "other_tags",
                               "estimated_speed", "travel_cost", F.col("source").cast("bigint"),
                               F.col("target").cast("bigint"))
-        return self._stage("roads", build, "overwrite")
+        return self.stage("roads", build, "overwrite")
 
     def vertices(self) -> DataFrame:
         assigned, vertices = self._vertex_assignment()
-        return self._stage("road_vertices", lambda: topology.vertex_table(assigned, vertices), "overwrite")
+        return self.stage("road_vertices", lambda: topology.vertex_table(assigned, vertices), "overwrite")
 
     def components(self) -> DataFrame:
         def build():
@@ -126,16 +127,16 @@ class FlowRun:
             return (comp.join(sizes, "component").join(road_counts, "component", "left")
                     .select("vertex_id", "component", "vertices",
                             F.coalesce("roads", F.lit(0)).cast("bigint").alias("roads")))
-        return self._stage("network_components", build, "overwrite")
+        return self.stage("network_components", build, "overwrite")
 
     # --- clusters --------------------------------------------------------------------
     def zip_labels(self) -> DataFrame:
-        return self._stage("zip_clusters", lambda: clustering.cluster_sites(
+        return self.stage("zip_clusters", lambda: clustering.cluster_sites(
             trips.distinct_zip_sites(self.clean()), ["customerzip"], "zip_x", "zip_y",
             self.zip_clusters, self.seed), "overwrite")
 
     def facility_labels(self) -> DataFrame:
-        return self._stage("facility_clusters", lambda: clustering.cluster_sites(
+        return self.stage("facility_clusters", lambda: clustering.cluster_sites(
             trips.distinct_facility_sites(self.clean()), ["facilityid"], "facil_x", "facil_y",
             self.facility_clusters, self.seed), "overwrite")
 
@@ -156,9 +157,9 @@ class FlowRun:
         def build():
             return trips.attach_trip_clusters(self.unique_trips(), self.zip_labels(), self.zip_centroids(),
                                               self.facility_labels(), self.facility_centroids())
-        t = self._stage("trip_table", build)
+        t = self.stage("trip_table", build)
         if "trip_key_violations" not in self._done:
-            bad = self._stage("trip_key_violations",
+            bad = self.stage("trip_key_violations",
                               lambda: roads.key_violations(t, ["trip_id_detail"]), "overwrite")
             n = bad.count()
             if n:
@@ -169,12 +170,12 @@ class FlowRun:
         return trips.unique_cluster_pairs(self.trip_table())
 
     def snapped(self) -> DataFrame:
-        return self._stage("route_ends", lambda: trips.snap_to_network(self.cluster_pairs(), self.network()))
+        return self.stage("route_ends", lambda: trips.snap_to_network(self.cluster_pairs(), self.network()))
 
     # --- routing -----------------------------------------------------------------------
     def every_trip(self) -> DataFrame:
         """Route table of the single trips, without clustering."""
-        return self._stage("trip_routes", lambda: trips.route_every_trip(self.clean(), self.network()), "overwrite")
+        return self.stage("trip_routes", lambda: trips.route_every_trip(self.clean(), self.network()), "overwrite")
 
     def route_all(self) -> DataFrame:
         """Route every snapped pair, appending batch by batch; a rerun adds no trip twice."""
@@ -236,13 +237,13 @@ class FlowRun:
         def build():
             merged = routes.merge_route_lines(self.paths(), self.network(), self.route_all())
             return routes.simplify_routes(merged)
-        return self._stage("route_lines", build)
+        return self.stage("route_lines", build)
 
     def segments(self) -> DataFrame:
-        return self._stage("route_segments", lambda: routes.route_segments_wkt(self.route_lines()))
+        return self.stage("route_segments", lambda: routes.route_segments_wkt(self.route_lines()))
 
     def master(self) -> DataFrame:
-        return self._stage("master", lambda: flows.build_master(self.clean(), self.trip_table(),
+        return self.stage("master", lambda: flows.build_master(self.clean(), self.trip_table(),
                                                                  self.segments()))
 
     def positions(self) -> DataFrame:
@@ -251,14 +252,14 @@ class FlowRun:
     def transit_by_state(self) -> DataFrame:
         """People in transit per day by the state that their day's segment ends in."""
         with_days = self.route_lines().select("trip_id", "geom_simple", routes.driving_days("agg_cost").alias("num_days_driving"))
-        return self._stage("transit_by_state", lambda: flows.transit_by_state(
+        return self.stage("transit_by_state", lambda: flows.transit_by_state(
             self.positions(), routes.split_by_day(with_days), self.inputs.state_areas()))
 
     def occupancy(self) -> DataFrame:
-        return self._stage("facility_occupancy", lambda: flows.facility_occupancy(self.clean()))
+        return self.stage("facility_occupancy", lambda: flows.facility_occupancy(self.clean()))
 
     def road_volume(self) -> DataFrame:
-        return self._stage("road_volume", lambda: flows.road_volume(self.positions(), self.segments()))
+        return self.stage("road_volume", lambda: flows.road_volume(self.positions(), self.segments()))
 
     def daily_flow_frames(self) -> DataFrame:
         """Union of people per facility-day and per route-segment-day."""
