@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campflow.operators import cleaning, clustering, flows, roads, routes, routing, trips
+from campflow.operators import cleaning, clustering, flows, line_layer, roads, routes, routing, trips
 from campflow.operators.numbering import number_rows
 from campflow.plans.pipeline import FlowRun
 from campflow.session import new_run_dir
-from campflow.sources.tables import Inputs, table_path
+from campflow.sources import pbf
+from campflow.sources.tables import Inputs, keep_table, table_path
 from campflow.streaming import reservations as S
 
 _RUNS: dict[tuple[int, str], FlowRun] = {}
@@ -90,6 +91,18 @@ def clean_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- roads -----------------------------------------------------------------------------------
 
+def read_osm_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line layer of the map extract held as a table of file blocks."""
+    blocks = Inputs(spark, data_dir).osm_extract()
+    return pbf.line_layer(pbf.decode_blocks(blocks, "nodes"), pbf.decode_blocks(blocks, "ways"))
+
+
+def refresh_road_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line layer brought up to date from the extract, as written."""
+    i = Inputs(spark, data_dir)
+    return keep_table(line_layer.refresh_lines(i.osm_lines(), i.osm_extract()), "road-lines")
+
+
 def decode_road_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.decode_road_lines(Inputs(spark, data_dir).osm_lines())
 

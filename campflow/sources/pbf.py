@@ -151,11 +151,10 @@ def _decode_block(data: bytes, kind: str, block: int = 0):
         if not ids:
             return pa.RecordBatch.from_pydict({"id": pa.array([], pa.int64()), "lon": pa.array([], pa.float64()),
                                                "lat": pa.array([], pa.float64())})
-        scale = 1e-9
         return pa.RecordBatch.from_pydict({
             "id": pa.array(np.concatenate(ids), pa.int64()),
-            "lon": pa.array((lon_off + granularity * np.concatenate(lons)) * scale, pa.float64()),
-            "lat": pa.array((lat_off + granularity * np.concatenate(lats)) * scale, pa.float64())})
+            "lon": pa.array((lon_off + granularity * np.concatenate(lons)) / 1e9, pa.float64()),
+            "lat": pa.array((lat_off + granularity * np.concatenate(lats)) / 1e9, pa.float64())})
     return pa.RecordBatch.from_pydict({
         "id": pa.array(ids, pa.int64()),
         "tags": pa.array(tags, pa.map_(pa.string(), pa.string())),
@@ -164,6 +163,24 @@ def _decode_block(data: bytes, kind: str, block: int = 0):
         "seq": pa.array(range(len(ids)), pa.int32())})
 
 
+def decode_blocks(blocks: DataFrame, kind: str) -> DataFrame:
+    """The ``nodes`` or ``ways`` of an extract held as a table: one whole file block per row.
+
+    ``blocks`` has ``block_id``, the block's place in the file, and ``data``: the length of
+    the blob header, the header and the blob.  Every task decodes its own rows.
+    """
+    def decode(batches):
+        for batch in batches:
+            for block, data in zip(batch["block_id"].to_pylist(), batch["data"], strict=True):
+                raw = memoryview(data.as_buffer()).cast("B")
+                (head,) = struct.unpack(">I", raw[:4])
+                header = dict(_fields(raw[4:4 + head]))
+                if bytes(header[1]) == b"OSMData":
+                    yield _decode_block(_blob_data(raw[4 + head:4 + head + header[3]]), kind, block)
+
+    return blocks.select("block_id", "data").mapInArrow(decode, NODE_SCHEMA if kind == "nodes" else WAY_SCHEMA)
+
+
 # --- data source ------------------------------------------------------------------------
 
 
@@ -315,27 +332,37 @@ def _ewkb_line(lons, lats):
 
 
 def read_osm_extract(spark: SparkSession, path: str, partition_bytes: int = DEFAULT_PARTITION_BYTES) -> DataFrame:
-    """The line layer of an extract: ``ogc_fid, _ogr_geometry_, osm_id, name, highway,
-    waterway, z_order, other_tags``, one row per way with two or more located nodes
-    (closed ways tagged ``area=yes`` are areas, not lines).
+    """The line layer (see ``line_layer``) of an extract file or a folder of them."""
+    register_pbf_source(spark)
+    reader = spark.read.format("osmpbf").option("partitionBytes", str(partition_bytes))
+    return line_layer(reader.option("kind", "nodes").load(path), reader.option("kind", "ways").load(path))
+
+
+def locate_ways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``wkey, pts``: each way's located nodes in reference order, where at least two are.
 
     Way nodes meet their coordinates in a shuffle join on node id; the ordered
     points of each way are gathered per way (a way has at most a few thousand
     nodes), so no step holds more than one way's points.
     """
-    register_pbf_source(spark)
-    reader = spark.read.format("osmpbf").option("partitionBytes", str(partition_bytes))
-    nodes = reader.option("kind", "nodes").load(path).select(F.col("id").alias("node"), "lon", "lat")
+    steps = ways.select("wkey", F.posexplode("refs").alias("pos", "node"))
+    return (steps.join(nodes.select(F.col("id").alias("node"), "lon", "lat"), "node")
+            .groupBy("wkey")
+            .agg(F.array_sort(F.collect_list(F.struct("pos", "lon", "lat"))).alias("pts"))
+            .where(F.size("pts") >= 2))
+
+
+def line_layer(nodes: DataFrame, ways: DataFrame) -> DataFrame:
+    """The line layer of an extract: ``ogc_fid, _ogr_geometry_, osm_id, name, highway,
+    waterway, z_order, other_tags``, one row per way with two or more located nodes
+    (closed ways tagged ``area=yes`` are areas, not lines).
+    """
     # A way record's key is its place in the file: ids repeat where ways were
     # loaded twice, so they cannot key the gathering of points.
-    ways = reader.option("kind", "ways").load(path).withColumn("wkey", F.struct("block", "seq"))
+    ways = ways.withColumn("wkey", F.struct("block", "seq"))
     closed = (F.size("refs") > 1) & (F.col("refs")[0] == F.element_at("refs", -1))
     lines = ways.where(~(closed & (F.coalesce(F.col("tags")["area"], F.lit("")) == "yes")))
-    steps = lines.select("wkey", F.posexplode("refs").alias("pos", "node"))
-    placed = (steps.join(nodes, "node")
-              .groupBy("wkey")
-              .agg(F.array_sort(F.collect_list(F.struct("pos", "lon", "lat"))).alias("pts"))
-              .where(F.size("pts") >= 2))
+    placed = locate_ways(lines, nodes)
     drop = F.array(*[F.lit(t) for t in LINE_TAG_COLUMNS])
     rest = F.map_filter("tags", lambda k, v: ~F.array_contains(drop, k))
     out = placed.join(lines.select("wkey", "id", "tags"), "wkey").select(

@@ -140,6 +140,10 @@ class Inputs:
     def osm_lines(self) -> DataFrame:
         return read_osm_lines(self.spark, table_path(self.folder, "osm_lines"))
 
+    def osm_extract(self) -> DataFrame:
+        """A newer map extract, one file block per row."""
+        return self.spark.read.parquet(table_path(self.folder, "osm_extract")).select("block_id", "data")
+
     def state_areas(self) -> DataFrame:
         return self.spark.read.parquet(table_path(self.folder, "state_areas"))
 
