@@ -165,6 +165,31 @@ def seasonal_shift(master: DataFrame, band_m: float = 500000.0) -> DataFrame:
                  F.sum("numberofpeople").cast("bigint").alias("people")))
 
 
+def booking_lead_times(master: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile of the days between booking and arrival, per month and driving days.
+
+    Bookings made after arrival count with negative days.  Reservations are summed per
+    number of days first, so the ranks come from a few hundred sums per group, whatever
+    the number of bookings.
+    """
+    group = [F.trunc("startdate", "month").alias("month"), F.col("num_days_driving")]
+    sums = (master.where("startdate is not null and orderdate is not null")
+            .groupBy(*group, F.date_diff("startdate", F.to_date("orderdate")).alias("lead_days")).agg(F.count("*").alias("n")))
+    window = Window.partitionBy("month", "num_days_driving")
+    ranked = sums.select("*", F.sum("n").over(window).alias("reservations"), F.sum("n").over(window.orderBy("lead_days")).alias("upto"))
+    return (ranked.groupBy("month", "num_days_driving", "reservations")
+            .agg(F.min(F.expr("if(2 * upto >= reservations, lead_days, null)")).alias("median_lead_days"),
+                 F.min(F.expr("if(10 * upto >= 9 * reservations, lead_days, null)")).alias("p90_lead_days")))
+
+
+def destination_seasons(occupancy: DataFrame) -> DataFrame:
+    """People-days per facility and month, and their share of the facility's busiest month."""
+    months = (occupancy.groupBy("facilityid", F.trunc("day", "month").alias("month"))
+              .agg(F.sum("people").cast("bigint").alias("people_days")))
+    peak = F.max("people_days").over(Window.partitionBy("facilityid"))
+    return months.withColumn("share_of_peak", F.try_divide("people_days", peak))
+
+
 def state_flow_matrix(clean: DataFrame) -> DataFrame:
     """People from each origin state to each facility state per month."""
     return (clean.groupBy(_clean_state("customerstate").alias("origin_state"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campflow.functions import geometry as G
+from campflow.operators.numbering import number_rows
 
 HOURS_PER_DAY = 9.0
 MAX_DAYS = 4
@@ -177,3 +178,17 @@ def route_segments_wkt(simplified: DataFrame) -> DataFrame:
            .select("trip_id", F.transform("s", lambda s: s["w"]).alias("travel_segments")))
     return with_days.join(wkt, "trip_id").select("trip_id", "agg_cost", "num_days_driving",
                                                  "travel_segments", "geom_simple")
+
+
+def export_routes(lines: DataFrame, path: str) -> DataFrame:
+    """Write ``position, trip_id, agg_cost, line_wkt`` as CSV files in ``trip_id`` order; returns the rows.
+
+    Ids compare as text by code point.  Positions run from 1 without gaps, and files read in
+    order of their names are in order of position.
+    """
+    numbered = number_rows(lines.select("trip_id", "agg_cost", "geom"), [F.col("trip_id")], name="position")
+    rows = numbered.select("position", "trip_id", "agg_cost", G.line_wkt("geom").alias("line_wkt"))
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(partitions, "position").sortWithinPartitions("position")
+     .write.option("header", True).csv(path))
+    return rows

@@ -263,6 +263,11 @@ def merge_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_run(spark, data_dir).route_lines().select("trip_id", "agg_cost", "geom")
 
 
+def export_sorted_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each call exports to a new folder."""
+    return routes.export_routes(shared_run(spark, data_dir).route_lines(), new_run_dir(spark, "routes-csv"))
+
+
 def simplify_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_run(spark, data_dir).route_lines()
 
@@ -324,6 +329,14 @@ def route_day_positions_by_state(spark: SparkSession, data_dir: str) -> DataFram
     return shared_run(spark, data_dir).transit_by_state()
 
 
+def booking_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.booking_lead_times(shared_run(spark, data_dir).master())
+
+
+def destination_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.destination_seasons(shared_run(spark, data_dir).occupancy())
+
+
 def state_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.state_flow_matrix(shared_run(spark, data_dir).clean())
 
