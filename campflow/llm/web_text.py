@@ -41,9 +41,11 @@ ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb
     subscribe toolbar widget""".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
 HEADINGS = frozenset(["h1", "h2", "h3"])
+TITLES = HEADINGS | {"h4", "h5", "h6"}
 # An end tag can be left out before these.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
+LONG_PATH = 500
 BLANKS = re.compile(r"\s+")
 NAME_PARTS = re.compile(r"[a-z]+")
 
@@ -80,9 +82,10 @@ class _TreeBuilder(HTMLParser):
             self.text.append(" ")
         if tag in VOID_TAGS and tag != "hr" or tag in ("html", "body"):
             return
-        named = {part for key, value in attrs if key in ("class", "id", "role") and value
+        # Names judge containers only: a heading or a word of an article may have any.
+        named = tag in BLOCKS and tag not in TITLES and {part for key, value in attrs if key in ("class", "id", "role") and value
                  for part in NAME_PARTS.findall(value.lower())}
-        aside = tag in ASIDE_TAGS or bool(named & ASIDE_WORDS) or tag == "header" and not any(
+        aside = tag in ASIDE_TAGS or bool(named and named & ASIDE_WORDS) or tag == "header" and not any(
             b.tag in ARTICLE_TAGS for b in self.open)
         if tag not in BLOCKS and not aside:
             return
@@ -104,6 +107,10 @@ class _TreeBuilder(HTMLParser):
                 del self.open[depth:]
                 return
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if x]>`` are comments in web pages."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data: str) -> None:
         self.text.append(data)
 
@@ -117,13 +124,21 @@ def parse_page(html: str | None) -> Block:
     return builder.root
 
 
-def text_blocks(block: Block, path: str = "") -> Iterator[tuple[Block, str]]:
+def text_blocks(block: Block) -> Iterator[tuple[Block, str]]:
     """Text blocks that can belong to an article, each with its place: the tags around it."""
-    for item in block.items:
-        if item.tag == "#text":
-            yield item, path
-        elif not item.aside:
-            yield from text_blocks(item, f"{path}/{item.tag}")
+    inside = [(iter(block.items), "")]
+    while inside:
+        items, path = inside[-1]
+        for item in items:
+            if item.tag == "#text":
+                yield item, path
+            elif not item.aside:
+                # The place of a very deep block is a digest, which stays short.
+                outer = path if len(path) < LONG_PATH else blake2b(path.encode(), digest_size=8).hexdigest()
+                inside.append((iter(item.items), f"{outer}/{item.tag}"))
+                break
+        else:
+            inside.pop()
 
 
 def block_key(host: str, path: str, text: str) -> int:
@@ -131,31 +146,31 @@ def block_key(host: str, path: str, text: str) -> int:
     return int.from_bytes(blake2b(f"{host} {path} {text}".encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
 
 
-def _slot_text(block: Block, constant: set[int], sizes: dict[int, int]) -> int:
-    if block.tag == "#text":
-        size = 0 if id(block) in constant else len(block.items[0])
-    else:
-        size = sum(_slot_text(item, constant, sizes) for item in block.items if not item.aside)
-    sizes[id(block)] = size
-    return size
-
-
-def _lines(block: Block, dropped: set[int]) -> list[str]:
-    if block.tag == "#text":
-        return [] if id(block) in dropped else [block.items[0]]
-    return [line for item in block.items if not item.aside for line in _lines(item, dropped)]
+def _slot_sizes(page: Block, constant: set[int]) -> dict[int, int]:
+    """Characters of text outside the template in each block of a page."""
+    blocks, sizes = [page], {}
+    for block in blocks:  # grows while it is read: blocks follow the ones around them
+        if block.tag != "#text":
+            blocks += [item for item in block.items if not item.aside]
+    for block in reversed(blocks):
+        if block.tag == "#text":
+            sizes[id(block)] = 0 if id(block) in constant else len(block.items[0])
+        else:
+            sizes[id(block)] = sum(sizes[id(item)] for item in block.items if not item.aside)
+    return sizes
 
 
 def main_text(page: Block, host: str = "", template: dict[int, float] | None = None) -> str:
     """Lines of the article: the element that holds most of the text outside the host's template.
 
     ``template`` tells how many different pages hold a block.  Its lines are left out; inside an
-    article element, only those that ``ARTICLE_PAGES`` pages hold.
+    article element, only those that ``ARTICLE_PAGES`` pages hold, and no headings: articles
+    of one kind often share them.
     """
-    held = {id(b): template.get(block_key(host, path, b.items[0]), 0) for b, path in text_blocks(page)} if template else {}
+    places = list(text_blocks(page)) if template else []
+    held = {id(b): template.get(block_key(host, path, b.items[0]), 0) for b, path in places}
     constant = {b for b, n in held.items() if n}
-    sizes: dict[int, int] = {}
-    _slot_text(page, constant, sizes)
+    sizes = _slot_sizes(page, constant)
     article = page
     while article.tag not in ARTICLE_TAGS:
         inner = [i for i in article.items if not i.aside and i.tag != "#text"]
@@ -166,8 +181,8 @@ def main_text(page: Block, host: str = "", template: dict[int, float] | None = N
             break
         article = largest
     if article.tag in ARTICLE_TAGS:
-        constant = {b for b, n in held.items() if n >= ARTICLE_PAGES}
-    return "\n".join(_lines(article, constant))
+        constant = {id(b) for b, path in places if held[id(b)] >= ARTICLE_PAGES and path.rpartition("/")[2] not in TITLES}
+    return "\n".join(b.items[0] for b, _ in text_blocks(article) if id(b) not in constant)
 
 
 def host_templates(rows: DataFrame) -> DataFrame:

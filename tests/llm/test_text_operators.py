@@ -173,6 +173,15 @@ def test_packing_keeps_large_ids_beside_a_missing_one(spark):
     assert {r.doc_id for r in packing.pack_documents(docs, folder).collect()} == {None, (1 << 60) + 1}
 
 
+def test_a_million_blanks_can_be_packed(spark):
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    docs = spark.createDataFrame([(1, "a" + " " * 1_200_000 + "b")], "doc_id long, text string")
+    found = packing.pack_documents(docs, folder).collect()
+    assert sum(r.length for r in found) == len(packing.encode_text("a" + " " * 1_200_000 + "b", folder)) + 1
+
+
 def test_page_text_leaves_out_the_template(spark):
     page = ("<html><head><title>t</title></head><body><nav><a>Home</a></nav><div class='sidebar'>Side</div><div><h1>Title {0}</h1>"
             "<p>Body &amp; {0}  text<p>More <b>{0}</b></div><p>Same on all pages</p><form>Search</form></body>")
