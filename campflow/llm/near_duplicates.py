@@ -4,8 +4,8 @@ Two sets can only be similar enough if they differ in few shingles.  Shingle spa
 cut into more parts than that, so two linked sets agree on at least one whole part.
 The parts' contents are the tokens here.  Similar documents form groups; the matrix
 holds the union of each group's tokens; two groups that share no token cannot hold a
-link and stay closed.  Only groups that share one are opened, and their members' full
-sets compared.
+link and stay closed.  Only groups that share one are opened, and the full sets of the members
+that hold it compared.
 """
 
 from __future__ import annotations
@@ -228,14 +228,17 @@ def similar_components(documents: DataFrame, width: int = 5, percent: int = 80)
     rest = rest.join(large, "label", "left").select("set", F.when(F.col("large"), F.xxhash64("label")).otherwise(F.col("lead")).alias("lead"))
     rest = _deal(rest, "set")
     rest = stage(rest.join(home.select("set", "first"), "set"), "groups")
-    # The matrix holds each group's tokens.  Two groups open if they share one whose holders aren't all linked yet.
-    matrix = stage(held.join(rest.select("set", "group"), "set").groupBy("token", "group")
-                   .agg(F.min("label").alias("low"), F.max("label").alias("high")), "matrix")
+    # The matrix holds each group's tokens.  Two groups open if they share one whose holders aren't
+    # all linked yet, and only for the members that hold it: documents that link share a token.
+    holders = stage(held.select("set", "token", "label").join(rest.select("set", "first", "group"), "set")
+                    .select("token", "group", "first", "label").distinct(), "holders")
+    matrix = stage(holders.groupBy("token", "group").agg(F.min("label").alias("low"), F.max("label").alias("high")), "matrix")
     other = matrix.select("token", *[F.col(c).alias(f"other_{c}") for c in ("group", "low", "high")])
     pairs = (matrix.join(other, "token").where("group <= other_group and least(low, other_low) < greatest(high, other_high)")
-             .select(F.col("group").alias("left"), F.col("other_group").alias("right")).distinct())
-    opened = (pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("group"))
-              .join(rest.select("group", F.col("first").alias("doc_id")), "group").join(texts, "doc_id"))
+             .select("token", F.col("group").alias("left"), F.col("other_group").alias("right")))
+    opened = (pairs.withColumn("group", F.explode(F.array_distinct(F.array("left", "right"))))
+              .join(holders.select("token", "group", F.col("first").alias("doc_id")), ["token", "group"])
+              .select("left", "right", "group", "doc_id").distinct().join(texts, "doc_id"))
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
