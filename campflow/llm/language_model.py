@@ -26,7 +26,7 @@ from campflow.llm.words import mix, word_hashes
 FOLDS = 7
 HELD_OUT_FOLD = 2
 BUCKETS = 16
-FLUSH_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 24
 END = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -56,6 +56,16 @@ def _block_counts(texts: list[str | None], learn: list[bool]) -> Iterator[tuple[
     yield _count(_pair(before, tokens), learned)
 
 
+def _in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Deal documents into blocks of neighbouring ids with about ``BLOCK_CHARS`` of text each.
+
+    The text alone sets the number of blocks, so messages don't multiply on clusters with more partitions.
+    """
+    chars = F.coalesce(F.length("text"), F.lit(0))
+    blocks = 1 + (docs.agg(F.sum(chars)).first()[0] or 0) // BLOCK_CHARS
+    return with_range(docs, "doc_id", blocks, weight=chars / 4096)[0].withColumnRenamed("_range", "block"), blocks
+
+
 def _gather_counts(docs: DataFrame, shards: int) -> DataFrame:
     """Totals that blocks don't know by themselves: ``order, block, keys, totals``, and sums per shard."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +77,7 @@ def _gather_counts(docs: DataFrame, shards: int) -> DataFrame:
                 texts.append(text)
                 learns.append(learn)
                 size += len(text or "")
-                if size > FLUSH_CHARS:
+                if size > BLOCK_CHARS:
                     yield from flush(waiting)
                     waiting, size = {}, 0
         yield from flush(waiting)
@@ -203,11 +213,9 @@ def score_texts(documents: DataFrame) -> DataFrame:
     Texts of fold ``HELD_OUT_FOLD`` are scored but not learned from.  Null and empty
     texts consist of their end only; rows that repeat an id count and score each.
     """
-    blocks = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = documents.select(F.col("doc_id").cast("long"), "text", (id_fold("doc_id", FOLDS) != HELD_OUT_FOLD).alias("learn"))
-    docs, _, _ = with_range(docs, "doc_id", blocks)
-    docs = docs.withColumnRenamed("_range", "block")
-    totals = stage(_gather_counts(docs, blocks), "counts")
+    docs, blocks = _in_blocks(docs)
+    totals = stage(_gather_counts(docs, -(-blocks // 2)), "counts")
     n_distinct, n_counted = totals.where("order = 0").agg(F.sum("n_distinct"), F.sum("n_counted")).first()
     n_distinct, n_counted = n_distinct or 0, n_counted or 0
     totals = totals.where("block >= 0").select("block", "order", "keys", "totals")

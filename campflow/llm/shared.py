@@ -37,13 +37,15 @@ def let(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def with_range(df: DataFrame, key: str, ranges: int) -> tuple[DataFrame, F.Column, int | None]:
+def with_range(df: DataFrame, key: str, ranges: int, weight: F.Column | None = None) -> tuple[DataFrame, F.Column, int | None]:
     """Deal rows into ``ranges`` value ranges of a long column, about equally full.
 
     Adds ``_range`` (from 0) and returns the ranges' upper bounds, which are values of
-    existing rows, and the largest value.  Equal values share a range.
+    existing rows, and the largest value.  Equal values share a range.  With a ``weight``,
+    a row counts as often as its whole part says, and once more.
     """
-    cuts, last = df.agg(F.percentile_approx(key, [i / ranges for i in range(1, max(2, ranges))], 20 * ranges), F.max(key)).first()
+    weighed = df if weight is None else df.select(key, F.explode(F.sequence(F.lit(0), weight.cast("int"))))
+    cuts, last = weighed.agg(F.percentile_approx(key, [i / ranges for i in range(1, max(2, ranges))], 20 * ranges), F.max(key)).first()
     cuts = sorted(set(cuts or []) - {last})
     bounds = F.lit(cuts).cast("array<long>") if cuts else F.array().cast("array<long>")
     df = df.withColumn("_range", F.lit(0))
