@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from campflow.functions import geometry as G
 from campflow.operators import spatial
 from campflow.operators.numbering import number_rows
+from campflow.sources.tables import keep_table
 
 TEXT_COLUMNS = ["historicalreservationid", "parentlocation", "park", "sitetype", "usetype",
                 "inventorytype", "facilityid", "facilityzip", "facilitystate", "customerzip",
@@ -46,8 +47,8 @@ def _typed(c: str) -> Column:
 
 def _cast(c: str, strict: bool) -> Column:
     if strict:
-        bad = (F.col(c) != "") & _typed(c).isNull()
-        return F.when(bad, F.raise_error(F.concat(F.lit(f"{c} is not a {CAST_TYPES[c]}: "), F.col(c)))).otherwise(_typed(c)).alias(c)
+        fail = F.raise_error(F.concat(F.lit(f"{c} is not a {CAST_TYPES[c]}: "), F.col(c)))
+        return F.coalesce(_typed(c), F.when(F.col(c) != "", fail)).alias(c)
     return _typed(c).alias(c)
 
 
@@ -108,17 +109,18 @@ def zip_area_lookup(zips: DataFrame, edges: DataFrame) -> DataFrame:
                     F.coalesce("zip_areas", F.array().cast("array<bigint>")).alias("zip_areas")))
 
 
-def facility_area_lookup(typed: DataFrame, edges: DataFrame) -> DataFrame:
-    """Distinct facility coordinates with projected point and the areas holding it."""
-    located = (typed.where(F.col("facilitylongitude").isNotNull() & F.col("facilitylatitude").isNotNull())
-               .select("facilitylongitude", "facilitylatitude").distinct())
-    x, y = G.project_xy("facilitylongitude", "facilitylatitude")
-    points = located.select("facilitylongitude", "facilitylatitude", x.alias("facil_x"), y.alias("facil_y"))
-    held = (spatial.points_in_areas(points, ["facilitylongitude", "facilitylatitude"],
-                                    "facil_x", "facil_y", edges)
-            .groupBy("facilitylongitude", "facilitylatitude")
-            .agg(F.collect_set("area_id").alias("facil_areas")))
-    return (points.join(held, ["facilitylongitude", "facilitylatitude"], "left")
+def facility_area_lookup(raw: DataFrame, edges: DataFrame, strict: bool = True) -> DataFrame:
+    """Distinct facility coordinates, as their texts, with the projected point and the areas holding it."""
+    texts = ["facilitylongitude", "facilitylatitude"]
+    x, y = G.project_xy("lon", "lat")
+    # Written first: Spark would otherwise test the texts of every booking, before it drops the repeats.
+    points = (keep_table(raw.select(*texts).distinct(), "coordinates")
+              .select(*texts, _cast(texts[0], strict).alias("lon"), _cast(texts[1], strict).alias("lat"))
+              .where("lon is not null and lat is not null")
+              .select(*texts, x.alias("facil_x"), y.alias("facil_y")))
+    held = (spatial.points_in_areas(points, texts, "facil_x", "facil_y", edges)
+            .groupBy(*texts).agg(F.collect_set("area_id").alias("facil_areas")))
+    return (points.join(held, texts, "left")
             .withColumn("facil_areas", F.coalesce("facil_areas", F.array().cast("array<bigint>"))))
 
 
@@ -128,30 +130,32 @@ CLEAN_COLUMNS = ["historicalreservationid", "parentlocation", "park", "sitetype"
                  "numberofpeople", "facil_x", "facil_y", "zip_x", "zip_y"]
 
 
-def _located(typed: DataFrame, zips: DataFrame, areas: DataFrame, how: str) -> DataFrame:
+def _lookups(raw: DataFrame, zips: DataFrame, areas: DataFrame, strict: bool = True) -> tuple[DataFrame, DataFrame]:
+    """ZIP and facility lookups, written first: Spark then knows their size, and bookings stay where they are while they are small."""
     edges = spatial.area_edges(areas)
-    return locate_with(typed, zip_area_lookup(zips, edges), edges, how)
+    return (keep_table(zip_area_lookup(zips, edges), "zip-areas"),
+            keep_table(facility_area_lookup(raw, edges, strict), "facility-areas"))
 
 
-def locate_with(typed: DataFrame, zip_lookup: DataFrame, edges: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach ZIP point and areas (from a prepared lookup) and the facility point and areas."""
-    fl = facility_area_lookup(typed, edges)
-    joined = typed.join(zip_lookup, typed["customerzip"] == zip_lookup["zip_key"], how)
-    return joined.join(fl, ["facilitylongitude", "facilitylatitude"], how)
+def _locate(bookings: DataFrame, zip_lookup: DataFrame, facility_lookup: DataFrame, how: str) -> DataFrame:
+    """Attach points and areas by the texts of ZIP and coordinates."""
+    joined = bookings.join(zip_lookup, bookings["customerzip"] == zip_lookup["zip_key"], how)
+    return joined.join(facility_lookup, ["facilitylongitude", "facilitylatitude"], how)
 
 
-def clean_typed_with(typed: DataFrame, zip_lookup: DataFrame, edges: DataFrame) -> DataFrame:
-    """Clean rows of already typed reservations, given a ZIP lookup and area edges."""
-    kept = locate_with(typed, zip_lookup, edges).where(F.arrays_overlap("zip_areas", "facil_areas"))
-    return kept.select(*CLEAN_COLUMNS)
+def clean_with(raw: DataFrame, zip_lookup: DataFrame, facility_lookup: DataFrame, strict: bool = True,
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean rows of raw reservations, given prepared lookups; ``keep`` names further columns to pass on."""
+    typed = raw.select(*TEXT_COLUMNS, *keep, "nights", *[_cast(c, strict) for c in CAST_TYPES if not c.startswith("facility")],
+                       "facilitylongitude", "facilitylatitude")
+    kept = _locate(typed, zip_lookup, facility_lookup, "inner").where(F.arrays_overlap("zip_areas", "facil_areas"))
+    return kept.select(*CLEAN_COLUMNS, *keep)
 
 
 def clean_rows(raw: DataFrame, zips: DataFrame, areas: DataFrame, strict: bool = True) -> DataFrame:
     """Typed reservations that have a ZIP point and facility coordinates, both inside
     (or on the border of) one same study-area row.  Repeated rows stay repeated."""
-    typed = type_reservations(raw, strict)
-    kept = _located(typed, zips, areas, "inner").where(F.arrays_overlap("zip_areas", "facil_areas"))
-    return kept.select(*CLEAN_COLUMNS)
+    return clean_with(raw, *_lookups(raw, zips, areas, strict), strict)
 
 
 def clean_reservations(raw: DataFrame, zips: DataFrame, areas: DataFrame,
@@ -163,10 +167,9 @@ def clean_reservations(raw: DataFrame, zips: DataFrame, areas: DataFrame,
 
 def drop_reasons(raw: DataFrame, zips: DataFrame, areas: DataFrame) -> DataFrame:
     """Raw rows counted by the first cleaning rule they fail (or 'kept')."""
-    typed = type_reservations(raw)
-    joined = _located(typed, zips, areas, "left")
+    joined = _locate(raw.select("customerzip", "facilitylongitude", "facilitylatitude"), *_lookups(raw, zips, areas), "left")
     reason = (F.when(F.col("zip_key").isNull(), "no_zip_match")
-              .when(F.col("facilitylongitude").isNull() | F.col("facilitylatitude").isNull(),
+              .when((F.coalesce("facilitylongitude", F.lit("")) == "") | (F.coalesce("facilitylatitude", F.lit("")) == ""),
                     "no_facility_coordinates")
               .when(F.coalesce(F.size("facil_areas"), F.lit(0)) == 0, "facility_outside")
               .when(~F.arrays_overlap("zip_areas", "facil_areas"), "zip_outside")
@@ -174,6 +177,47 @@ def drop_reasons(raw: DataFrame, zips: DataFrame, areas: DataFrame) -> DataFrame
     return joined.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("reservations"))
 
 
+def recover_dropped(raw: DataFrame, zips: DataFrame, areas: DataFrame) -> DataFrame:
+    """Clean rows won back from dropped reservations, with ``mended``: 'zip', 'location' or 'both'.
+
+    * A ZIP typed with blanks around it, leading zeros or a four-digit suffix becomes its key.
+      A blank one takes the key of its order's rows, if these hold exactly one known key.
+    * If a coordinate is missing, both come from the facility's other rows, if these hold
+      exactly one pair of numbers.
+
+    Empty order numbers and facility ids link no rows.  Repeated rows stay repeated.
+    """
+    zip_lookup, facility_lookup = _lookups(raw, zips, areas)
+    lon, lat = F.coalesce("facilitylongitude", F.lit("")), F.coalesce("facilitylatitude", F.lit(""))
+    digits = F.regexp_extract("customerzip", r"^\s*([0-9]{1,5})(-[0-9]{4})?\s*$", 1)
+    typed_key = F.when(digits != "", digits.cast("int").cast("string"))
+
+    # A least and a largest value that agree mean that there is only one.
+    known = zip_lookup.select(F.col("zip_key").alias("known_key"))
+    of_order = (raw.where("ordernumber != ''").select("ordernumber", typed_key.alias("known_key")).join(known, "known_key")
+                .groupBy("ordernumber").agg(F.min("known_key").alias("order_key"), F.max("known_key").alias("_last"))
+                .where("order_key = _last").drop("_last"))
+    numbers = [F.col(c).cast("double").alias(c) for c in ("facilitylongitude", "facilitylatitude")]
+    pair = F.struct(F.struct(*numbers).alias("numbers"), lon.alias("lon"), lat.alias("lat"))
+    of_facility = (raw.where((F.col("facilityid") != "") & (lon != "") & (lat != "")).groupBy("facilityid")
+                   .agg(F.min(pair).alias("place"), F.max(pair).alias("_last"))
+                   .where("place.numbers = _last.numbers").drop("_last"))
+
+    located = _locate(raw, zip_lookup, facility_lookup, "left")
+    dropped = located.where(~F.coalesce(F.arrays_overlap("zip_areas", "facil_areas"), F.lit(False))).select(*raw.columns)
+    joined = (dropped.join(of_order, "ordernumber", "left")
+              .join(keep_table(of_facility, "facility-places"), "facilityid", "left"))
+    key = F.coalesce(typed_key, F.when(F.trim(F.regexp_replace("customerzip", r"\s", "")) == "", F.col("order_key")), F.col("customerzip"))
+    no_place = ((lon == "") | (lat == "")) & F.col("place").isNotNull()
+    new_zip = key != F.col("customerzip")
+    mended = F.when(new_zip & no_place, "both").when(new_zip, "zip").when(no_place, "location")
+    fixed = joined.withColumns({
+        "mended": mended, "customerzip": key,
+        "facilitylongitude": F.when(no_place, F.col("place.lon")).otherwise(F.col("facilitylongitude")),
+        "facilitylatitude": F.when(no_place, F.col("place.lat")).otherwise(F.col("facilitylatitude"))})
+    return clean_with(fixed.where("mended is not null"), zip_lookup, facility_lookup, keep=("mended",))
+
+
 def unmatched_zip_forms(raw: DataFrame, zips: DataFrame) -> DataFrame:
     """How customer ZIP texts that fail geocoding were typed, with rows lost per form."""
     keys = zip_point_keys(zips).select("zip_key")

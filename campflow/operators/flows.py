@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from campflow.functions import geometry as G
 from campflow.operators import routes as R
 from campflow.operators import spatial
+from campflow.sources.tables import keep_table
 
 MASTER_COLUMNS = ["row_number", "historicalreservationid", "trip_id", "agg_cost", "num_days_driving",
                   "parentlocation", "park", "sitetype", "usetype", "inventorytype", "facilityid",
@@ -54,8 +55,11 @@ def build_master(clean: DataFrame, trip_table: DataFrame, routes: DataFrame) ->
         party_size().alias("numberofpeople"), "facil_x", "facil_y", "zip_x", "zip_y")
 
 
-def daily_positions(master: DataFrame) -> DataFrame:
-    """Per routed reservation and day: 'origin', 'transit' (with segment) or 'destination'."""
+def daily_positions(master: DataFrame, *keep: str) -> DataFrame:
+    """Per routed reservation and day: 'origin', 'transit' (with segment) or 'destination'.
+
+    ``keep`` names further columns of ``master`` to pass on.
+    """
     n = F.col("num_days_driving")
     s = F.col("startdate")
     pos = F.concat(
@@ -66,10 +70,46 @@ def daily_positions(master: DataFrame) -> DataFrame:
             i.cast("int").alias("segment"))),
         F.transform(stay_days("startdate", "enddate"), lambda d: F.struct(
             d.alias("day"), F.lit("destination").alias("position"), F.lit(None).cast("int").alias("segment"))))
-    return (master.select("row_number", "trip_id", "facilityid", "customerzip",
+    return (master.select("row_number", "trip_id", "facilityid", "customerzip", *keep,
                           F.col("numberofpeople").alias("people"), F.explode(pos).alias("p"))
             .select("row_number", "trip_id", "facilityid", "customerzip", "p.day", "p.position",
-                    "p.segment", "people"))
+                    "p.segment", "people", *keep))
+
+
+def _states_at(points: DataFrame, keys: list[str], states: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
+    """``keys, state`` of the points inside a state; on a shared border the lower code counts."""
+    held = spatial.points_in_areas(points, keys, x, y, spatial.area_edges(states, "geom", "state"))
+    return held.groupBy(*keys).agg(F.min("area_id").alias("state"))
+
+
+def _piece_states(pieces: DataFrame, states: DataFrame) -> DataFrame:
+    """``trip_id, segment, state``: where each day's piece of a route ends."""
+    last = F.element_at("geom", -1)
+    ends = pieces.select("trip_id", "segment", last["x"].alias("x"), last["y"].alias("y"))
+    return _states_at(ends, ["trip_id", "segment"], states)
+
+
+def resident_movements(master: DataFrame, pieces: DataFrame, states: DataFrame) -> DataFrame:
+    """``home_state, day, position, state, people, reservations``: where each state's residents are, day by day.
+
+    The home state holds the ZIP point.  Before leaving, people are in it; on the road, in the
+    state where the day's piece of the route ends; then in the facility's.  Outside every state it is NULL.
+    """
+    def lookup(x: str, y: str, name: str) -> DataFrame:
+        return keep_table(_states_at(master.select(x, y).distinct(), [x, y], states, x, y).withColumnRenamed("state", name), name)
+
+    placed = (master.join(lookup("zip_x", "zip_y", "home_state"), ["zip_x", "zip_y"], "left")
+              .join(lookup("facil_x", "facil_y", "facility_state"), ["facil_x", "facil_y"], "left"))
+    route = F.when(F.col("position") == "transit", F.col("trip_id")).alias("trip_id")
+    # Summed before the join, so that no busy route sends all of its rows to one task.
+    summed = (daily_positions(placed, "home_state", "facility_state")
+              .groupBy("home_state", "facility_state", "day", "position", route, "segment")
+              .agg(F.sum("people").alias("people"), F.count("*").alias("reservations")))
+    state = (F.when(F.col("position") == "origin", F.col("home_state"))
+             .when(F.col("position") == "destination", F.col("facility_state")).otherwise(F.col("state")))
+    return (summed.join(_piece_states(pieces, states), ["trip_id", "segment"], "left")
+            .groupBy("home_state", "day", "position", state.alias("state"))
+            .agg(F.sum("people").cast("bigint").alias("people"), F.sum("reservations").alias("reservations")))
 
 
 def transit_by_state(positions: DataFrame, pieces: DataFrame, states: DataFrame) -> DataFrame:
@@ -78,14 +118,10 @@ def transit_by_state(positions: DataFrame, pieces: DataFrame, states: DataFrame)
     A row counts in the state that holds the last point of its day's piece; on a
     shared border the lower code counts, and outside every state it is NULL.
     """
-    last = F.element_at("geom", -1)
-    ends = pieces.select("trip_id", "segment", last["x"].alias("x"), last["y"].alias("y"))
-    held = spatial.points_in_areas(ends, ["trip_id", "segment"], "x", "y", spatial.area_edges(states, "geom", "state"))
-    of_piece = held.groupBy("trip_id", "segment").agg(F.min("area_id").alias("state"))
     # Summed per piece first, so that no busy route sends all of its rows to one task.
     per_piece = (positions.where("position = 'transit'").groupBy("day", "trip_id", "segment")
                  .agg(F.sum("people").alias("people"), F.count("*").alias("reservations")))
-    return (per_piece.join(of_piece, ["trip_id", "segment"], "left").groupBy("day", "state")
+    return (per_piece.join(_piece_states(pieces, states), ["trip_id", "segment"], "left").groupBy("day", "state")
             .agg(F.sum("people").cast("bigint").alias("people"), F.sum("reservations").alias("reservations")))
 
 

@@ -75,6 +75,16 @@ class FlowRun:
         return self.stage("clean_reservations", lambda: cleaning.clean_reservations(
             self.inputs.reservations(), self.inputs.zip_points(), self.inputs.study_area()))
 
+    def recovered(self) -> DataFrame:
+        """Reservations that cleaning dropped and that could be mended."""
+        return self.stage("recovered_reservations", lambda: cleaning.recover_dropped(
+            self.inputs.reservations(), self.inputs.zip_points(), self.inputs.study_area()))
+
+    def completed_clean(self) -> DataFrame:
+        """Clean and recovered reservations together, numbered anew."""
+        return self.stage("completed_reservations", lambda: number_rows(
+            self.clean().drop("row_number").unionByName(self.recovered().drop("mended"))))
+
     # --- roads ---------------------------------------------------------------------
     def decoded_roads(self) -> DataFrame:
         """Road-class lines decoded from EWKB and projected to metres."""
@@ -203,13 +213,16 @@ class FlowRun:
 
     def resume_routes(self) -> DataFrame:
         """Finish a stopped bulk run: keep one row per trip already in the route
-        table (copies appended twice are dropped) and route only the missing pairs."""
-        path = self.path("routes")
+        table (copies appended twice are dropped) and route only the missing pairs.
+
+        The cleaned rows are written beside the table before they replace it, so a stop
+        while they do loses nothing: the next resume takes them from there."""
+        path, spare = self.path("routes"), self.path("routes_once")
+        if is_complete(self.spark, spare) and not is_complete(self.spark, path):
+            write_table(self.spark.read.schema(ROUTE_SCHEMA).parquet(spare), path, "overwrite")
         existing = self._read_or_empty("routes", ROUTE_SCHEMA)
         if existing.groupBy("trip_id").count().where("count > 1").limit(1).count():
-            # Checkpointing first detaches the rows from the files being replaced.
-            once = existing.dropDuplicates(["trip_id"]).checkpoint(eager=True)
-            once.write.mode("overwrite").parquet(path)
+            write_table(write_table(existing.dropDuplicates(["trip_id"]), spare, "overwrite"), path, "overwrite")
         self._done.pop("routes", None)
         self._done.pop("paths", None)
         return self.route_all()
@@ -249,11 +262,19 @@ class FlowRun:
     def positions(self) -> DataFrame:
         return flows.daily_positions(self.master())
 
+    def _day_pieces(self) -> DataFrame:
+        with_days = self.route_lines().select("trip_id", "geom_simple", routes.driving_days("agg_cost").alias("num_days_driving"))
+        return routes.split_by_day(with_days)
+
     def transit_by_state(self) -> DataFrame:
         """People in transit per day by the state that their day's segment ends in."""
-        with_days = self.route_lines().select("trip_id", "geom_simple", routes.driving_days("agg_cost").alias("num_days_driving"))
         return self.stage("transit_by_state", lambda: flows.transit_by_state(
-            self.positions(), routes.split_by_day(with_days), self.inputs.state_areas()))
+            self.positions(), self._day_pieces(), self.inputs.state_areas()))
+
+    def resident_movements(self) -> DataFrame:
+        """Where each state's residents are, day by day."""
+        return self.stage("resident_movements", lambda: flows.resident_movements(
+            self.master(), self._day_pieces(), self.inputs.state_areas()))
 
     def occupancy(self) -> DataFrame:
         return self.stage("facility_occupancy", lambda: flows.facility_occupancy(self.clean()))

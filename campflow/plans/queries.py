@@ -91,6 +91,13 @@ def clean_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- roads -----------------------------------------------------------------------------------
 
+def recover_dropped_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovered reservations; the completed clean table is written with them."""
+    run = shared_run(spark, data_dir)
+    run.completed_clean()
+    return run.recovered()
+
+
 def read_osm_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line layer of the map extract held as a table of file blocks."""
     blocks = Inputs(spark, data_dir).osm_extract()
@@ -329,6 +336,10 @@ def route_day_positions_by_state(spark: SparkSession, data_dir: str) -> DataFram
     return shared_run(spark, data_dir).transit_by_state()
 
 
+def resident_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_run(spark, data_dir).resident_movements()
+
+
 def booking_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.booking_lead_times(shared_run(spark, data_dir).master())
 
