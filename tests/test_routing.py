@@ -127,3 +127,20 @@ def test_every_trip_takes_the_quickest_of_its_points(spark, roads):
             assert at in by_id[e][1:3]
             at = sum(by_id[e][1:3]) - at
         assert at in {by_id[t][2] for t in end[r.facilityid]}
+
+
+@pytest.mark.parametrize("side, rounds", [(2, 9), (8, 2)])
+def test_rounds_follow_the_regions_and_not_the_tiles(spark, monkeypatch, side, rounds):
+    """A row of 16 roads in four by four tiles; with regions of two by two, the way changes region seven times."""
+    written = []
+    keep = routing.keep_table
+    monkeypatch.setattr(routing, "keep_table", lambda df, label: written.append(label) or keep(df, label))
+    monkeypatch.setattr(routing, "TILES_PER_REGION_SIDE", side)
+    net = spark.createDataFrame([(i, i, i + 1, 1.0, [(float(i), float(i % 4))]) for i in range(16)],
+                                "id long, source long, target long, travel_cost double, geom array<struct<x:double,y:double>>")
+    pairs = spark.createDataFrame([("there", 0, 16), ("back", 13, 3)], "trip_id string, origin long, destination long")
+    steps = routing.shortest_paths(net, pairs, 1).orderBy("trip_id", "path_seq").collect()
+    assert [s.node for s in steps if s.trip_id == "there"] == list(range(17))
+    assert [s.node for s in steps if s.trip_id == "back"] == list(range(13, 2, -1))
+    assert [s.agg_cost for s in steps if s.trip_id == "there"] == list(range(17))
+    assert written.count("hours") <= rounds
