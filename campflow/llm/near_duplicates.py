@@ -1,8 +1,10 @@
 """Exact Jaccard similarity join of documents' word shingles by a token-group matrix.
 
-Two sets can only be similar enough if they differ in few shingles.  Shingle space is
-cut into more parts than that, so two linked sets agree on at least one whole part.
-The parts' contents are the tokens here.  Similar documents form groups; the matrix
+Two sets can only be similar enough if they differ in few shingles.  If each offers one
+more than that, in an order that all sets share, two linked sets offer one in common.
+Rare shingles come first in that order, and those offered are the tokens here.  A token
+counts for a set only if another set that holds it is alike in size and in a short
+summary, which never differs by more than the sets do.  Similar documents form groups; the matrix
 holds the union of each group's tokens; two groups that share no token cannot hold a
 link and stay closed.  Only groups that share one are opened, and the full sets of the members
 that hold it compared.
@@ -11,12 +13,10 @@ that hold it compared.
 from __future__ import annotations
 
 import hashlib
-from functools import cache
-from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campflow.llm.shared import map_batches, read_table, stage
@@ -24,6 +24,10 @@ from campflow.llm.words import mix, word_hashes
 from campflow.operators.topology import connected_components
 
 GROUP_SIZE = 256
+MARKS = 8
+CLOSE_MARKS = 32
+SAMPLE_TEXTS = 20_000
+COMMON_SHINGLES = 1 << 18
 
 
 def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
@@ -53,50 +57,51 @@ def _digest(shingles: np.ndarray) -> bytes | None:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
 
 
-@cache
-def _size_classes(percent: int, most: int) -> list[tuple[int, int, int]]:
-    """For each class of set sizes: the smallest size, the number of parts, and how many may be empty.
+def _common_shingles(texts: DataFrame, n_texts: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of about ``SAMPLE_TEXTS`` texts hold, in ascending order, and how many do.
 
-    Sets that link lie in one class or in neighbouring ones.  Parts number one more
-    than the shingles in which such sets can differ, plus those that can be empty.
+    They only set the order in which sets offer their shingles as tokens; links are the same under any order.
     """
-    bounds = [1]
-    while bounds[-1] <= most:
-        bounds.append(100 * bounds[-1] // percent + 1)
-    bounds += [100 * bounds[-1] // percent + 1, 100 * (100 * bounds[-1] // percent + 1) // percent + 1]
-    classes = []
-    for low, high in zip(bounds, bounds[2:], strict=False):
-        differ = 2 * (high - 1) * (100 - percent) // (100 + percent)
-        empty, parts = 0, differ + 1
-        for _ in range(8):
-            mean = parts * np.exp(-low / parts)
-            empty = ceil(mean + 4 * sqrt(mean))
-            parts = differ + 1 + empty
-        classes.append((low, parts if differ else 0, empty))
-    return classes
-
-
-def part_tokens(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Tokens of a set: one for the content of each part, for its own size class and the one below."""
+    def shingles(b: dict[str, list]) -> dict[str, object]:
+        return {"shingles": [s.view(np.int64) for s in shingle_sets(b["text"], width)]}
+
+    some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(-(-n_texts // SAMPLE_TEXTS) or 1)) == 0).select("text")
+    common = (map_batches(some, shingles, "shingles array<long>").select(F.explode("shingles").alias("shingle"))
+              .groupBy("shingle").agg(F.count("*").alias("n")).where("n > 2")
+              .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow())
+    found = common["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(found)
+    return found[order], common["n"].to_numpy()[order]
+
+
+def rare_tokens(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """The set's rarest shingles, one more than it may lack of those of a set that it links with."""
     n = len(shingles)
-    if not n:
-        return np.empty(0, np.int64)
-    classes = _size_classes(percent, 1 << n.bit_length())
-    own = max(i for i, c in enumerate(classes) if c[0] <= n)
-    tokens = []
-    for c in range(max(0, own - 1), own + 1):
-        _, parts, may_be_empty = classes[c]
-        if not parts:
-            continue  # sets this small link only if they are equal
-        place = (shingles % np.uint64(parts)).astype(np.int64)
-        content = np.zeros(parts, np.uint64)
-        np.add.at(content, place, mix(shingles))
-        filled = np.flatnonzero(np.bincount(place, minlength=parts))
-        tokens.append(mix(content[filled] + mix(filled.astype(np.uint64) + np.uint64(c << 32))))
-        if parts - len(filled) > may_be_empty:  # it may agree with another such set on empty parts only
-            tokens.append(mix(np.array([c << 32 | 0xFFFFFFFF], np.uint64)))
+    times = np.zeros(n, np.int64)
+    if n and len(common[0]):
+        place = np.minimum(np.searchsorted(common[0], shingles), len(common[0]) - 1)
+        times = np.where(common[0][place] == shingles, common[1][place], 0)
+    chosen = np.argsort(times, kind="stable")[:n + 1 + -percent * n // 100 if n else 0]
     # 48 bits travel lighter; tokens that are equal by chance only cost a comparison.
-    return (np.concatenate(tokens) >> np.uint64(16)).view(np.int64) if tokens else np.empty(0, np.int64)
+    return (shingles[chosen] >> np.uint64(16)).view(np.int64)
+
+
+def parity_marks(shingles: np.ndarray, numbers: int) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of 64 places a number, as 64-bit ``numbers``.
+
+    Two sets' marks differ in no more places than the sets differ in shingles.
+    """
+    places = (mix(shingles) % np.uint64(64 * numbers)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=64 * numbers) & 1).astype(bool)).view(np.int64)
+
+
+def _with_partner(held: DataFrame, sets: DataFrame, percent: int, numbers: int, label: str = "set") -> DataFrame:
+    """Rows whose token is held by a set of another ``label`` that may link with this one, by sizes and marks."""
+    marked = held.join(sets.select("set", "size", "marks"), "set")
+    differ = " + ".join(f"bit_count(a.marks[{i}] ^ b.marks[{i}])" for i in range(numbers))
+    may_link = F.expr(f"a.token = b.token and a.{label} <> b.{label} and 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size) "
+                      f"and {100 + percent} * ({differ}) <= {100 - percent} * (a.size + b.size)")
+    return marked.alias("a").join(marked.alias("b"), may_link, "left_semi").select(*held.columns)
 
 
 def linked_forest(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
@@ -181,23 +186,31 @@ def similar_components(documents: DataFrame, width: int = 5, percent: int = 80)
     """
     def describe(b: dict[str, list]) -> dict[str, object]:
         sets = shingle_sets(b["text"], width)
-        return {"doc_id": b["doc_id"], "n_shingles": list(map(len, sets)), "same": list(map(_digest, sets))}
+        return {"doc_id": b["doc_id"], "n_shingles": list(map(len, sets)), "same": list(map(_digest, sets)), "marks": [parity_marks(s, MARKS) for s in sets]}
+
+    def describe_closely(b: dict[str, list]) -> dict[str, object]:
+        sets = shingle_sets(b["text"], width)
+        return {"same": list(map(_digest, sets)), "size": list(map(len, sets)), "marks": [parity_marks(s, CLOSE_MARKS) for s in sets]}
 
     def tokens(b: dict[str, list]) -> dict[str, object]:
         sets = shingle_sets(b["text"], width)
-        return {"same": list(map(_digest, sets)), "tokens": [part_tokens(s, percent) for s in sets]}
+        return {"same": list(map(_digest, sets)), "tokens": [rare_tokens(s, common.value, percent) for s in sets]}
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    docs = stage(map_batches(texts, describe, "doc_id long, n_shingles long, same binary"), "sets")
+    docs = stage(map_batches(texts, describe, "doc_id long, n_shingles long, same binary, marks array<long>"), "sets")
+    common = documents.sparkSession.sparkContext.broadcast(_common_shingles(texts, docs.count(), width))
     first = docs.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"))
+    sets = stage(docs.where("same is not null").select(F.xxhash64("same").alias("set"), F.col("n_shingles").alias("size"), "marks")
+                 .dropDuplicates(["set"]), "distinct-sets")
 
     # Documents by the tokens that several of them hold; the hash stands for a set.
-    # Tokens are made twice, which costs less than keeping them.
-    held = map_batches(texts, tokens, "same binary, tokens array<long>").select(F.xxhash64("same").alias("set"), F.explode("tokens").alias("token"))
-    repeated = held.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
-    held = stage(held.join(repeated, "token").distinct(), "tokens")
+    of_token = Window.partitionBy("token")
+    held = (map_batches(texts, tokens, "same binary, tokens array<long>").select(F.xxhash64("same").alias("set"), F.explode("tokens").alias("token"))
+            .select("*", F.min("set").over(of_token).alias("low"), F.max("set").over(of_token).alias("high"))
+            .where("low < high").select("set", "token").distinct())
+    held = stage(_with_partner(stage(held, "tokens"), sets, percent, MARKS), "tokens")
     # Tokens held by the very same sets say the same.
-    holders = held.groupBy("token").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set") % (1 << 40)).alias("who")).where("n > 1")
+    holders = held.groupBy("token").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set") % (1 << 40)).alias("who"))
     held = held.join(holders, "token").select("set", "n", F.xxhash64("n", "who").alias("token")).distinct()
     held = stage(held, "tokens")
 
@@ -208,6 +221,8 @@ def similar_components(documents: DataFrame, width: int = 5, percent: int = 80)
     home = (home.join(lead, F.col("home.token") == F.col("token"))
             .join(first.select("first", F.xxhash64("same").alias("set")), "set").select("set", "first", "lead.token"))
     home = stage(home, "leads")
+    # Only these texts can link with others that aren't equal.
+    texts = stage(texts.join(home.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "texts")
 
     # Members of a home are linked within groups, then the groups' results among themselves.
     # What is known to be linked needs no further comparison, however many copies there are.
@@ -221,7 +236,9 @@ def similar_components(documents: DataFrame, width: int = 5, percent: int = 80)
     # Tokens whose holders are all linked already have nothing left to show.
     held = held.select("set", "token").join(home, "set")
     unlinked = held.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("token")
-    held = stage(held.join(unlinked, "token"), "tokens")
+    sets = (map_batches(texts, describe_closely, "same binary, size long, marks array<long>")
+            .select(F.xxhash64("same").alias("set"), "size", "marks").dropDuplicates(["set"]))
+    held = stage(_with_partner(held.join(unlinked, "token"), stage(sets, "distinct-sets"), percent, CLOSE_MARKS, "label"), "tokens")
     # Large linked families have groups of their own; the rest is grouped by home.
     rest = held.select("set", "lead", "label").distinct()
     large = rest.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") >= GROUP_SIZE).select("label", F.lit(True).alias("large"))
