@@ -234,11 +234,15 @@ def unmatched_zip_forms(raw: DataFrame, zips: DataFrame) -> DataFrame:
 
 
 def reservation_duplicates(raw: DataFrame) -> DataFrame:
-    """Ids with more than one row: ``copies`` and whether all copies are identical."""
-    return (raw.groupBy("historicalreservationid")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 (F.count_distinct(F.struct(*[c for c in raw.columns])) == 1).alias("identical"))
-            .where(F.col("copies") > 1))
+    """Ids with more than one row: ``copies`` and whether all copies are identical.
+
+    Rows are compared by a digest of all their values, so that no whole row has to travel.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256))
+    return (raw.select("historicalreservationid", digest.alias("digest")).groupBy("historicalreservationid")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min("digest").alias("least"), F.max("digest").alias("largest"))
+            .where(F.col("copies") > 1)
+            .select("historicalreservationid", "copies", (F.col("least") == F.col("largest")).alias("identical")))
 
 
 def facility_location_conflicts(raw: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import glob
 
 from pyspark.sql import functions as F
 
-from campflow.operators import flows, roads, routes, topology, trips
+from campflow.operators import cleaning, flows, roads, routes, topology, trips
 from campflow.sources.tables import register_view
 
 LINE = "array<struct<x:double,y:double>>"
@@ -107,3 +107,12 @@ def test_a_view_is_recomputed_on_read(spark, scratch):
     spark.range(3).write.parquet(f"{scratch}/numbers")
     view = register_view(spark.read.parquet(f"{scratch}/numbers").agg(F.count("*").alias("n")), "made_up_view")
     assert view.first().n == spark.table("made_up_view").first().n == 3
+
+
+def test_copies_of_a_booking_are_compared_without_moving_whole_rows(spark):
+    made_up = [("a", "x", "y"), ("a", "x", "y"), ("b", "x", ""), ("b", "", "x"), ("c", "x", "y"), (None, None, "y"), (None, "", "y"), ("d", None, None), ("d", None, None)]
+    raw = spark.createDataFrame(made_up, "historicalreservationid string, park string, agency string").repartition(4)
+    found = cleaning.reservation_duplicates(raw)
+    assert rows(found, "historicalreservationid", "copies", "identical") == {("a", 2, True), ("b", 2, False), (None, 2, False), ("d", 2, True)}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Expand" not in plan and "count(distinct" not in plan
