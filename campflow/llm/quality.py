@@ -22,6 +22,7 @@ MAX_TRAINING_TEXTS = 4000
 MAX_TRAINING_CHARS = 20_000
 HELD_OUT_FOLDS = 5
 KEEP_SCORE = 0.3
+TEXTS_AT_ONCE = 500
 
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 WINDOW = 8
@@ -66,7 +67,9 @@ def keep_good_texts(documents: DataFrame, model: line_crf.LineModel, keep_score:
     def score(texts):
         import pandas as pd
 
-        return pd.Series(line_crf.text_scores(model, *line_crf.line_features(texts.tolist())), dtype=float)
+        # The features of a whole batch of long texts would take several times the texts' memory.
+        parts = (texts[at:at + TEXTS_AT_ONCE].tolist() for at in range(0, len(texts), TEXTS_AT_ONCE))
+        return pd.Series([x for part in parts for x in line_crf.text_scores(model, *line_crf.line_features(part))], dtype=float)
 
     return documents.where(score("text") >= keep_score)
 
