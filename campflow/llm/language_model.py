@@ -27,6 +27,7 @@ FOLDS = 7
 HELD_OUT_FOLD = 2
 BUCKETS = 16
 BLOCK_CHARS = 1 << 24
+PART_TOKENS = 1 << 18
 END = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -167,11 +168,19 @@ class BlockCounts:
                 counts[np.searchsorted(distinct, _unpack(told.as_py()))] = _unpack(total.as_py(), False).astype(np.int64)
         return counts[place]
 
-    def own(self, keys: np.ndarray) -> np.ndarray:
-        """How often each token's key occurs in its own text."""
-        text = np.repeat(np.arange(len(self.sizes), dtype=np.uint64), self.sizes)
-        _, place, times = np.unique(mix(keys + text), return_inverse=True, return_counts=True)
-        return times[place]
+    def parts(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """The block's tokens in runs of whole texts with about ``PART_TOKENS`` each, and those texts' sizes."""
+        ends = np.cumsum(self.sizes)
+        firsts = np.flatnonzero(np.diff(ends // PART_TOKENS, prepend=-1))
+        for first, last in zip(firsts, [*firsts[1:], len(ends)], strict=True):
+            yield slice(ends[first] - self.sizes[first], ends[last - 1]), self.sizes[first:last]
+
+
+def _own(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How often each token's key occurs in its own text."""
+    text = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    _, place, times = np.unique(mix(keys + text), return_inverse=True, return_counts=True)
+    return times[place]
 
 
 def _shares(of_word, of_before, of_pair, n_counted: int, n_distinct: int) -> np.ndarray:
@@ -232,13 +241,17 @@ def score_texts(documents: DataFrame) -> DataFrame:
         texts = pa.table({"doc_id": left["doc_id"], "held_out": np.logical_not(left["learn"].to_numpy()), "n_tokens": c.sizes.astype(np.int64),
                           "of_word": pa.array(map(_pack_counts, np.split(c.of_word, ends)), pa.binary()),
                           "of_pair": pa.array(map(_pack_counts, np.split(c.of_pair, ends)), pa.binary())})
-        rows, own = c.learned, c.own(c.tokens)
-        of_before = _before(c.of_word - own)
-        shares = _shares(c.of_word - own, of_before, c.of_pair - c.own(c.pairs), n_counted, n_distinct)[rows]
-        cell = _bucket(of_before[rows])
-        for i in range(2):
-            cell = cell * 100 + np.rint(-8 * np.log10(np.maximum(shares[:, i], 1e-12))).astype(int)
-        cell, n = np.unique(cell, return_counts=True)
+        found = []
+        for at, sizes in c.parts():  # the shares of a whole block's tokens would take most of a task's memory
+            rows, of_word = c.learned[at], c.of_word[at] - _own(c.tokens[at], sizes)
+            of_before = _before(of_word)
+            shares = _shares(of_word, of_before, c.of_pair[at] - _own(c.pairs[at], sizes), n_counted, n_distinct)[rows]
+            cell = _bucket(of_before[rows])
+            for i in range(2):
+                cell = cell * 100 + np.rint(-8 * np.log10(np.maximum(shares[:, i], 1e-12))).astype(int)
+            found.append(np.unique(cell, return_counts=True))
+        cell, place = np.unique(np.concatenate([cells for cells, _ in found]), return_inverse=True)
+        n = np.bincount(place, np.concatenate([times for _, times in found]), len(cell)).astype(np.int64)
         cells = pa.table({"bucket": cell // 10_000, "pair": -(cell // 100 % 100), "word": -(cell % 100), "n": n})
         return pa.concat_tables([texts, cells], promote_options="default").select(counted.names).cast(counted)
 

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from campflow.llm import language_model
@@ -38,3 +40,15 @@ def test_scores_are_the_same_for_any_block_size(docs, monkeypatch):
     whole = scores()
     monkeypatch.setattr(language_model, "BLOCK_CHARS", 3000)
     assert scores() == whole and len(whole) == 120
+
+
+def test_a_block_is_weighed_in_runs_of_whole_texts(docs, monkeypatch):
+    rows = docs.selectExpr("*", "doc_id % 3 > 0 as learn").toArrow()
+    none = pa.table({"order": [], "keys": [], "totals": []})
+    monkeypatch.setattr(language_model, "PART_TOKENS", 500)
+    block = language_model.BlockCounts(rows, none)
+    parts = list(block.parts())
+    assert len(parts) > 3 and sorted(np.concatenate([sizes for _, sizes in parts])) == sorted(block.sizes)
+    own = np.concatenate([language_model._own(block.tokens[at], sizes) for at, sizes in parts])
+    assert (own == language_model._own(block.tokens, block.sizes)).all()
+    assert all(at.stop - at.start == sizes.sum() for at, sizes in parts)
