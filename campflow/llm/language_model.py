@@ -43,10 +43,25 @@ def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(3) + word) & ~np.uint64(0xFFFF)
 
 
+def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, and each key's place among them.
+
+    Like ``np.unique``, in half the memory: a task has fewer than 2**31 keys.
+    """
+    order = np.argsort(keys).astype(np.int32)
+    ordered = keys[order]
+    is_new = np.append(True, ordered[1:] != ordered[:-1])[:len(keys)]
+    distinct = ordered[is_new]
+    del ordered
+    place = np.empty(len(keys), np.int32)
+    place[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return distinct, place
+
+
 def _count(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, and how often each occurs among the learned ones."""
-    distinct, place = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(place, learned, len(distinct)).astype(np.int64)
+    distinct, place = _places(keys)
+    return distinct, np.bincount(place[learned], minlength=len(distinct))
 
 
 def _block_counts(texts: list[str | None], learn: list[bool]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -95,15 +110,20 @@ def _gather_counts(docs: DataFrame, shards: int) -> DataFrame:
                     pa.array([_pack(c.astype(np.uint64), False) for _, c in parts], pa.binary())], ["order", "shard", "block", "keys", "counts"])
 
     def total(table: pa.Table) -> pa.Table:
-        keys = [_unpack(k) for k in table["keys"].to_pylist()]
-        counts = [_unpack(c, False) for c in table["counts"].to_pylist()]
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        keys = [_unpack(k.as_py()) for k in table["keys"]]
+        ends = np.cumsum([len(k) for k in keys])
+        keys = np.concatenate(keys)
+        distinct, place = _places(keys)
         totals = np.zeros(len(distinct), np.uint64)
-        np.add.at(totals, place, np.concatenate(counts))
-        rows, at = [], 0
-        for block, own, known in zip(table["block"].to_pylist(), keys, counts, strict=True):
-            here = totals[place[at:at + len(own)]]
-            at += len(own)
+        for counts, end in zip(table["counts"], ends, strict=True):
+            known = _unpack(counts.as_py(), False)
+            totals[place[end - len(known):end]] += known  # a message names each key once
+        del distinct
+        rows = []
+        for block, counts, end in zip(table["block"].to_pylist(), table["counts"], ends, strict=True):
+            known = _unpack(counts.as_py(), False)
+            at = slice(end - len(known), end)
+            own, here = keys[at], totals[place[at]]
             news = here != known
             rows.append((block, _pack(own[news]), _pack(here[news], False), 0, 0))
         rows.append((-1, b"", b"", int((totals > 0).sum()), int(totals.sum())))
@@ -153,16 +173,17 @@ class BlockCounts:
 
     def __init__(self, docs: pa.Table, totals: pa.Table):
         learn = docs["learn"].to_numpy()
-        self.tokens, self.before, self.sizes = _tokens(docs["text"].to_pylist())
+        self.tokens, before, self.sizes = _tokens(docs["text"].to_pylist())
         self.learned = np.repeat(learn, self.sizes)
+        self.pairs = _pair(before, self.tokens)
+        del before
         self.of_word = self._known(0, self.tokens, totals)
-        self.pairs = _pair(self.before, self.tokens)
         self.of_pair = self._known(1, self.pairs, totals)
 
     def _known(self, order: int, keys: np.ndarray, totals: pa.Table) -> np.ndarray:
         """Each key's count in the block, corrected by the totals it got."""
-        distinct, place = np.unique(keys, return_inverse=True)
-        counts = np.bincount(place, self.learned, len(distinct)).astype(np.int64)
+        distinct, place = _places(keys)
+        counts = np.bincount(place[self.learned], minlength=len(distinct))
         for of, told, total in zip(*(totals[c] for c in ("order", "keys", "totals")), strict=True):
             if of.as_py() == order:
                 counts[np.searchsorted(distinct, _unpack(told.as_py()))] = _unpack(total.as_py(), False).astype(np.int64)

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import numpy as np
 
-CHUNK = 1 << 21
+# Bytes of text and numbers of texts hashed at once; either only bounds the memory that this takes.
+CHUNK = 1 << 18
+TEXTS = 500
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
@@ -29,6 +31,12 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     A word's hash is a polynomial in its bytes, taken from running sums over chunks
     that end at white space.
     """
+    runs = [_hash_run(texts[at:at + TEXTS]) for at in range(0, len(texts), TEXTS)] or [_hash_run([])]
+    words, counts = zip(*runs, strict=True)
+    return np.concatenate(words), np.concatenate(counts)
+
+
+def _hash_run(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     data = [(t or "").encode("utf-8", "replace") for t in texts]
     raw = np.frombuffer(b"\n".join([*data, b""]), np.uint8)
     found, starts, at = [], [], 0
