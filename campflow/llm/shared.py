@@ -55,16 +55,19 @@ def with_range(df: DataFrame, key: str, ranges: int, weight: F.Column | None = N
     return df, bounds, last
 
 
+# Rows that a function gets at once.  Batches hold up to 10,000, and what is worked out for so many texts fills a worker's memory.
+ROWS_AT_ONCE = 500
+
+
 def map_batches(df: DataFrame, fn: Callable[[dict[str, list]], dict[str, object]], schema: str) -> DataFrame:
-    """Apply ``fn`` to each Arrow batch of ``df``: columns in as lists, columns out by name."""
+    """Apply ``fn`` to a few hundred rows of ``df`` at a time: columns in as lists, columns out by name."""
     arrow_schema = _arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                out = fn(batch.to_pydict())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(out[f.name], type=f.type) for f in arrow_schema], schema=arrow_schema)
+        for rows in (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE)):
+            out = fn(rows.to_pydict())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(out[f.name], type=f.type) for f in arrow_schema], schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
 

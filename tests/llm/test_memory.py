@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 
 from campflow.llm import language_model, words
+from campflow.llm.shared import map_batches
 
 
 def _peak(work) -> int:
@@ -36,3 +37,8 @@ def test_numbering_keys_takes_less_than_sorting_with_places():
         assert (one == other).all()
     assert _peak(lambda: language_model._places(keys)) < 0.8 * _peak(lambda: np.unique(keys, return_inverse=True))
     assert [len(x) for x in language_model._places(keys[:0])] == [0, 0]
+
+
+def test_a_function_gets_a_few_hundred_rows_at_once(spark):
+    sizes = map_batches(spark.range(3000).coalesce(1), lambda b: {"n": [len(b["id"])] * len(b["id"])}, "n long").collect()
+    assert len(sizes) == 3000 and max(r.n for r in sizes) <= 500
