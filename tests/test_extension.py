@@ -18,20 +18,21 @@ def runs(spark, data_root, tmp_path_factory):
     early = F.col("startdate") < "2020-06-01"
     for table in ("zip_points", "osm_lines", "study_area"):
         spark.read.parquet(f"{source}/{table}.parquet").write.parquet(f"{first}/{table}.parquet")
-    # Made up for the test: a facility of the first export that later lies elsewhere.
+    raw.where(early).write.parquet(f"{first}/reservations.parquet")
+    run = FlowRun(spark, first, zip_clusters=12, facility_clusters=8)
+    old = run.master().collect()
+    # Made up for the test: a facility of the first export, with routes to it, that later lies elsewhere.
     zips, areas = (spark.read.parquet(f"{source}/{t}.parquet") for t in ("zip_points", "study_area"))
     kept = cleaning.clean_rows(raw, zips, areas).select("historicalreservationid").distinct()
     times = raw.join(kept, "historicalreservationid").groupBy("facilityid").agg(
         F.least(F.sum(early.cast("int")), F.sum((~early).cast("int"))).alias("n"),
         F.min(F.struct("facilitylongitude", "facilitylatitude")).alias("place"))
-    (moved, _, _), *others = times.orderBy(F.desc("n")).limit(4).collect()
+    has_routes = F.col("facilityid").isin({r.facilityid for r in old})
+    (moved, _, _), *others = times.orderBy(F.desc(has_routes), F.desc("n")).limit(4).collect()
     later = raw.where(~early)
     for i, column in enumerate(("facilitylongitude", "facilitylatitude")):
         places = F.array(*[F.lit(r.place[i]) for r in others])
         later = later.withColumn(column, F.when(F.col("facilityid") == moved, places[(F.crc32(F.col("customerzip").cast("binary")) % 3).cast("int")]).otherwise(F.col(column)))
-    raw.where(early).write.parquet(f"{first}/reservations.parquet")
-    run = FlowRun(spark, first, zip_clusters=12, facility_clusters=8)
-    old = run.master().collect()
     again = FlowRun(spark, source, run_dir=run.run_dir, resume=True)
     return run, again, raw.where(early), later, moved, old
 
