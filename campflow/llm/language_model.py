@@ -7,7 +7,7 @@ document's own words are taken out of the counts before its words are predicted.
 
 Documents are handled in blocks.  A block sends each of its distinct words and word
 pairs once, with its own counts, and gets back only the totals that other blocks
-change.  A frequent word thus costs one entry per block, and no task holds the
+change, each named by its place among the block's own words or pairs.  A frequent word thus costs one entry per block, and no task holds the
 whole vocabulary.
 """
 
@@ -26,7 +26,7 @@ from campflow.llm.words import mix, word_hashes
 FOLDS = 7
 HELD_OUT_FOLD = 2
 BUCKETS = 16
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 1 << 23
 PART_TOKENS = 1 << 18
 END = np.uint64(0x2545F4914F6CDD1D)
 
@@ -114,18 +114,20 @@ def _gather_counts(docs: DataFrame, shards: int) -> DataFrame:
         ends = np.cumsum([len(k) for k in keys])
         keys = np.concatenate(keys)
         distinct, place = _places(keys)
-        totals = np.zeros(len(distinct), np.uint64)
-        for counts, end in zip(table["counts"], ends, strict=True):
-            known = _unpack(counts.as_py(), False)
+        del keys
+        totals = np.zeros(len(distinct), np.int64)
+        messages: dict[int, list[int]] = {}
+        for i, (block, counts, end) in enumerate(zip(table["block"].to_pylist(), table["counts"], ends, strict=True)):
+            known = _unpack(counts.as_py(), False).view(np.int64)
             totals[place[end - len(known):end]] += known  # a message names each key once
-        del distinct
+            messages.setdefault(block, []).append(i)
         rows = []
-        for block, counts, end in zip(table["block"].to_pylist(), table["counts"], ends, strict=True):
-            known = _unpack(counts.as_py(), False)
-            at = slice(end - len(known), end)
-            own, here = keys[at], totals[place[at]]
-            news = here != known
-            rows.append((block, _pack(own[news]), _pack(here[news], False), 0, 0))
+        for block, sent in messages.items():
+            at, own = _places(np.concatenate([place[ends[i - 1] if i else 0:ends[i]] for i in sent]))
+            known = np.bincount(own, np.concatenate([_unpack(table["counts"][i].as_py(), False) for i in sent]), len(at))
+            news = totals[at] != known
+            if news.any():
+                rows.append((block, _pack_places(distinct[at[0]], news), _pack_counts(totals[at[news]]), 0, 0))
         rows.append((-1, b"", b"", int((totals > 0).sum()), int(totals.sum())))
         order = table["order"][0].as_py()
         return pa.table([pa.array([order] * len(rows), pa.int32()), *map(pa.array, zip(*rows, strict=True))],
@@ -150,6 +152,16 @@ def _unpack(data: bytes, ascending: bool = True) -> np.ndarray:
     return np.cumsum(numbers, dtype=np.uint64) if ascending else numbers
 
 
+def _pack_places(first: np.uint64, marked: np.ndarray) -> bytes:
+    """A run of a block's ascending keys: the first one, then a bit for each that tells whether it is marked."""
+    return first.tobytes() + np.packbits(marked).tobytes()
+
+
+def _unpack_places(data: bytes, keys: np.ndarray) -> np.ndarray:
+    """Places of the marked ones among all of the block's keys."""
+    return np.searchsorted(keys, np.frombuffer(data, np.uint64, 1)[0]) + np.flatnonzero(np.unpackbits(np.frombuffer(data, np.uint8, offset=8)))
+
+
 def _pack_counts(counts: np.ndarray) -> bytes:
     """Bytes of a text's counts, plane by plane, without the upper planes that are zero."""
     width = max(1, -(-int(counts.max()).bit_length() // 8))
@@ -186,7 +198,8 @@ class BlockCounts:
         counts = np.bincount(place[self.learned], minlength=len(distinct))
         for of, told, total in zip(*(totals[c] for c in ("order", "keys", "totals")), strict=True):
             if of.as_py() == order:
-                counts[np.searchsorted(distinct, _unpack(told.as_py()))] = _unpack(total.as_py(), False).astype(np.int64)
+                places = _unpack_places(told.as_py(), distinct)
+                counts[places] = _unpack_counts(total.as_py(), len(places))
         return counts[place]
 
     def parts(self) -> Iterator[tuple[slice, np.ndarray]]:
@@ -245,7 +258,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     """
     docs = documents.select(F.col("doc_id").cast("long"), "text", (id_fold("doc_id", FOLDS) != HELD_OUT_FOLD).alias("learn"))
     docs, blocks = _in_blocks(docs)
-    totals = stage(_gather_counts(docs, -(-blocks // 2)), "counts")
+    totals = stage(_gather_counts(docs, -(-blocks // 3)), "counts")
     n_distinct, n_counted = totals.where("order = 0").agg(F.sum("n_distinct"), F.sum("n_counted")).first()
     n_distinct, n_counted = n_distinct or 0, n_counted or 0
     totals = totals.where("block >= 0").select("block", "order", "keys", "totals")

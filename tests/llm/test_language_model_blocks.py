@@ -52,3 +52,12 @@ def test_a_block_is_weighed_in_runs_of_whole_texts(docs, monkeypatch):
     own = np.concatenate([language_model._own(block.tokens[at], sizes) for at, sizes in parts])
     assert (own == language_model._own(block.tokens, block.sizes)).all()
     assert all(at.stop - at.start == sizes.sum() for at, sizes in parts)
+
+
+def test_totals_name_their_words_by_a_bit_each(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_CHARS", 20_000)
+    texts = docs.sparkSession.range(4000).selectExpr("id as doc_id", "concat('w', id % 2000, ' v', id % 2000) as text", "true as learn")
+    dealt, blocks = language_model._in_blocks(texts)
+    found = language_model._gather_counts(dealt, 1).where("block >= 0 and order = 0").collect()
+    # Two blocks hold the same 4000 words and one end each.
+    assert blocks == 2 and len(found) == 2 and all(len(r["keys"]) < 600 and len(r["totals"]) >= 3900 for r in found)
